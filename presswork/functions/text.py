@@ -12,6 +12,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from presswork.functions.convert import WHITESPACE, clean_string
 
@@ -63,7 +64,7 @@ def mojibake_repaired(c: Column) -> Column:
     return F.coalesce(c.rlike(MOJIBAKE_HINT) & latin1_reread(c).isNotNull() & (latin1_reread(c) != c), F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def html_unescape(s: pd.Series) -> pd.Series:
     """Decode HTML character references (the full HTML5 named set)."""
     has_ref = s.str.contains("&", regex=False, na=False)

@@ -7,6 +7,6 @@ WITH p AS (
      CASE WHEN st IS NOT NULL AND st NOT IN ('0', '1', '2') THEN 'check_status' END,
      CASE WHEN cliente IS NOT NULL AND cliente <> 0 AND cliente NOT IN (SELECT id FROM shop_customers WHERE id IS NOT NULL) THEN 'fk_cliente' END,
      CASE WHEN pedido IS NOT NULL AND pedido <> 0 AND pedido NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL) THEN 'fk_pedido' END,
-     CASE WHEN cliente IS NULL OR cliente = 0 THEN 'not_null_cliente' END], x -> x IS NOT NULL) AS violations
+     CASE WHEN cliente IS NULL OR cliente = 0 THEN 'not_null_cliente' END], lambda x: x IS NOT NULL) AS violations
   FROM p)
 SELECT id, len(violations) = 0 AS accepted, violations FROM v

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators.periods import year
+from presswork.operators.totals import side_by_side
 from presswork.plans import finance, sales
 from presswork.plans.migrate import Migration
 from presswork.sources.snapshots import snapshot_scan
@@ -38,7 +39,7 @@ def report_consistency(spark: SparkSession, root: str) -> DataFrame:
     shares = finance.expense_shares(spark, root).agg(F.sum("pct").alias("shares"))
     ret = sales.customer_retention(spark, root)
     dec = sales.revenue_decomposition(spark, root)
-    k = summ.crossJoin(best).crossJoin(top15).crossJoin(shares).crossJoin(ret).crossJoin(dec)
+    k = side_by_side(summ, best, top15, shares, ret, dec)
 
     def pct_of_rev(c):
         return F.when(F.col("rev") != 0, c / F.col("rev") * 100)

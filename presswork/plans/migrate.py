@@ -39,6 +39,7 @@ from presswork.operators.relations import (
     value_in,
 )
 from presswork.operators.reshape import explode_id_list
+from presswork.operators.totals import side_by_side
 from presswork.sources.tables import Snapshot
 
 # Lookup kind of each ledger dimension column.
@@ -314,7 +315,7 @@ class Migration:
             F.count(F.lit(1)).alias("refs")
         )
         applied = p.agg(F.count("original_id").alias("applied"))
-        return applied.crossJoin(has_ref).select(
+        return side_by_side(applied, has_ref).select(
             "applied", (F.col("refs") - F.col("applied")).alias("skipped")
         )
 

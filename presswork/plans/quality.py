@@ -18,6 +18,7 @@ from presswork.functions.convert import first_digit_run, strip_ws, to_money, to_
 from presswork.operators.constraints import Rule, enforce
 from presswork.operators.ranking import page
 from presswork.operators.relations import mark_existing
+from presswork.operators.totals import side_by_side
 from presswork.plans.migrate import Migration
 from presswork.sources.tables import RAW_TABLES, Snapshot
 
@@ -69,7 +70,7 @@ def precheck_references(spark: SparkSession, root: str) -> DataFrame:
     pai = cats.select(strip_ws("pai").alias("k")).where(F.col("k").isNotNull() & ~F.col("k").isin("", "0"))
     unresolved = pai.join(keys, "k", "left_anti").agg(F.count(F.lit(1)).alias("unresolved_parents"))
     low = snap.order_payments.agg(F.count_if(first_digit_run("parcelas") < 1).alias("low_instalments"))
-    return bad_types.crossJoin(bad_links).crossJoin(unresolved).crossJoin(low)
+    return side_by_side(bad_types, bad_links, unresolved, low)
 
 
 # ------------------------------------------------------------------ constraints
@@ -224,7 +225,7 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     for t, acc in accepted_frames(m).items():
         a = acc.agg(F.count(F.lit(1)).alias("accepted"))
         r = m.snap.table(t).agg(F.count(F.lit(1)).alias("raw"))
-        parts.append(a.crossJoin(r).select(F.lit(LOAD_LEVELS[t]).alias("level"), F.lit(t).alias("table_name"), "accepted", "raw"))
+        parts.append(side_by_side(a, r).select(F.lit(LOAD_LEVELS[t]).alias("level"), F.lit(t).alias("table_name"), "accepted", "raw"))
     per = union_all(parts)
     g = per.rollup("level", "table_name").agg(F.sum("accepted").alias("accepted"), F.sum("raw").alias("raw"))
     return g.select(

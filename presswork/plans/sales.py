@@ -17,6 +17,7 @@ from presswork.functions.convert import join_name
 from presswork.functions.keys import legacy_key
 from presswork.operators.periods import Period, named_period, year
 from presswork.operators.ranking import top_k
+from presswork.operators.totals import side_by_side, with_totals
 from presswork.plans.migrate import Migration
 from presswork.plans.orders import customer_names_of
 
@@ -251,7 +252,7 @@ def customer_comparison(spark: SparkSession, root: str, a: Period = year(2024),
     total_b = f.agg(F.sum("rev_b").cast("double").alias("_total_b"))
     top = top_k(f.where(F.col("rev_b") > 0), [F.col("rev_b").desc(), F.col("cliente_id").asc()], n)
     names = customer_names_of(m).select("cliente_id", F.col("report_name").alias("nome"))
-    j = top.join(names, "cliente_id", "left").crossJoin(total_b)
+    j = with_totals(top.join(names, "cliente_id", "left"), total_b)
     delta = (F.col("rev_b") - F.col("rev_a")).cast(MONEY)
     return j.select(
         F.col("rank").cast("int"), "cliente_id", "nome", "rev_a", "rev_b", delta.alias("delta"),
@@ -269,7 +270,7 @@ def revenue_concentration(spark: SparkSession, root: str, period: Period = PERIO
         F.coalesce(F.sum("rev"), F.lit(0)).cast(MONEY).alias("top10")
     )
     total = s.agg(revenue().alias("total"))
-    j = top.crossJoin(total)
+    j = side_by_side(top, total)
     return j.select(
         "top10", "total",
         F.when(F.col("total") != 0, F.col("top10").cast("double") / F.col("total").cast("double") * 100).alias("share"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.operators.totals import side_by_side
+
 STATEMENT_END = ";\n"
 
 # One parenthesised VALUES tuple: quoted strings (with backslash escapes) or other text.
@@ -91,7 +93,7 @@ def audit_statements(statements: DataFrame, byte_size: DataFrame, min_bytes: int
         F.count_if(v.rlike(r"(?is)^\s*INSERT\s+INTO")).alias("inserts"),
         F.count_if(~F.is_valid_utf8(v)).alias("invalid_utf8"),
     )
-    j = byte_size.crossJoin(k)
+    j = side_by_side(byte_size, k)
     return j.select(
         F.col("bytes").cast("bigint"), "create_tables", "inserts", "invalid_utf8",
         ((F.col("bytes") >= min_bytes) & (F.col("create_tables") >= 1) & (F.col("inserts") >= 1)).alias("passed"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from presswork.functions.keys import legacy_key
 from presswork.operators.periods import Period, year
 from presswork.operators.reshape import TextRule, at_most_one, first_matching_rule, repair_exclusive
 from presswork.plans.migrate import Migration
+from presswork.session import work_dir
+from presswork.sources.sinks import snapshot_tag
 from presswork.sources.tables import Snapshot
 
 AS_OF_DATE = dt.date(2026, 4, 5)
@@ -263,32 +266,49 @@ def _merge_map(merges: dict[str, tuple[str, ...]]) -> Column:
     return F.create_map(*pairs)
 
 
+def category_table(spark: SparkSession, root: str, merges=CATEGORY_MERGES) -> DataFrame:
+    """The ledger category table of the snapshot's loads, after the merge step.
+
+    The table lives in the snapshot's load folder. On first use it is seeded
+    with the existing categories (which all stay); then every merge target
+    title that no category has yet is appended once, under a key derived from
+    its title, so a rerun appends nothing.
+    """
+    path = f"{work_dir(spark)}/loads/{snapshot_tag(root)}/ledger_categories"
+    try:
+        current = spark.read.parquet(path)
+    except AnalysisException:
+        old = Snapshot(spark, root).lookup("categoria_financeira").select(
+            legacy_key("lookups", F.col("id")).alias("id"), F.col("id").alias("erp_id"), "titulo",
+            F.lit(False).alias("created"),
+        )
+        old.write.mode("append").parquet(path)
+        current = spark.read.parquet(path)
+    targets = spark.createDataFrame([(t,) for t in merges], "titulo string")
+    missing = targets.join(current.select("titulo"), "titulo", "left_anti").select(
+        legacy_key("lookups", F.concat(F.lit("categoria_financeira:"), F.col("titulo"))).alias("id"),
+        F.lit(None).cast("bigint").alias("erp_id"), "titulo", F.lit(True).alias("created"),
+    )
+    missing.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def consolidate_ledger_categories(spark: SparkSession, root: str, merges=CATEGORY_MERGES) -> DataFrame:
-    """Each raw ledger entry's category title after merging old titles into targets."""
-    snap = Snapshot(spark, root)
-    cats = snap.lookup("categoria_financeira").select(F.col("id").alias("_cid"), F.col("titulo").alias("_t"))
-    led = snap.ledger_entries.select("id", "categoria").join(cats, F.col("categoria") == F.col("_cid"), "left")
+    """Each raw ledger entry's category title after merging old titles into targets.
+
+    Missing targets are appended to the category table first; entries keep
+    pointing at their old category, whose title maps to its target.
+    """
+    cats = category_table(spark, root, merges).where(F.col("erp_id").isNotNull())
+    cats = cats.select(F.col("erp_id").alias("_cid"), F.col("titulo").alias("_t"))
+    led = Snapshot(spark, root).ledger_entries.select("id", "categoria").join(cats, F.col("categoria") == F.col("_cid"), "left")
     title = F.coalesce(F.try_element_at(_merge_map(merges), F.col("_t")), F.col("_t"))
     return led.select("id", F.when(F.col("categoria").isNotNull(), title).alias("categoria_titulo"))
 
 
 def consolidated_categories(spark: SparkSession, root: str, merges=CATEGORY_MERGES) -> DataFrame:
-    """The ledger category table with missing merge targets appended once.
-
-    Existing categories all stay; a target title that no category has yet is
-    created with a key derived from its title, so a rerun creates nothing new.
-    """
-    snap = Snapshot(spark, root)
-    cats = snap.lookup("categoria_financeira").select(
-        legacy_key("lookups", F.col("id")).alias("id"), "titulo", F.lit(False).alias("created")
-    )
-    targets = spark.createDataFrame([(t,) for t in merges], "titulo string")
-    missing = targets.join(cats.select("titulo"), "titulo", "left_anti")
-    new = missing.select(
-        legacy_key("lookups", F.concat(F.lit("categoria_financeira:"), F.col("titulo"))).alias("id"),
-        "titulo", F.lit(True).alias("created"),
-    )
-    return cats.unionByName(new)
+    """The ledger category table with missing merge targets appended once."""
+    return category_table(spark, root, merges).select("id", "titulo", "created")
 
 
 def repair_ledger_counterparties(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ only, so a rejected row never claims one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,16 @@ class Migration:
     def of(cls, spark: SparkSession, root: str) -> "Migration":
         return cls(Snapshot(spark, root))
 
+    def materialize(self, attr: str, write: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+        """Write the frame ``attr`` once and use the written copy from then on.
+
+        Every frame derived from ``attr`` afterwards reads the written table,
+        so a staged table that feeds several outputs is computed once.
+        """
+        df = write(attr, getattr(self, attr))
+        self.__dict__[attr] = df
+        return df
+
     # ------------------------------------------------------------------ customers
     @cached_property
     def customers_staged(self) -> DataFrame:
@@ -168,15 +179,19 @@ class Migration:
             *[clean_text(c).alias(c) for c in ADDRESS_TEXT],
             F.lit(False).alias("principal"),
         )
+        return stored.unionByName(self.derived_addresses)
+
+    @cached_property
+    def derived_addresses(self) -> DataFrame:
+        """One principal address per accepted customer with a postcode or street."""
         cust = self.customers_full.where(blank_to_null("cep").isNotNull() | blank_to_null("logradouro").isNotNull())
-        derived = cust.select(
+        return cust.select(
             legacy_key("customer_addresses", F.concat(F.lit("addr_"), F.col("_raw_id").cast("string"))).alias("id"),
             F.col("_key").alias("cliente_id"),
             F.lit("Principal").alias("titulo"),
             *[blank_to_null(c).alias(c) for c in ADDRESS_TEXT],
             F.lit(True).alias("principal"),
         )
-        return stored.unionByName(derived)
 
     @cached_property
     def stored_addresses_count_source(self) -> DataFrame:
@@ -307,9 +322,12 @@ class Migration:
     def payment_rejects(self) -> DataFrame:
         return quarantine(self.payments_split.rejected, "order_payments")
 
-    def payment_link_counts(self) -> DataFrame:
-        """Self-links applied (original kept) and skipped (original not loaded)."""
-        p = self.payments
+    def payment_link_counts(self, payments: DataFrame | None = None) -> DataFrame:
+        """Self-links applied (original kept) and skipped (original not loaded).
+
+        ``payments`` is the loaded payment table, when it was already written.
+        """
+        p = self.payments if payments is None else payments
         acc = self.payments_split.accepted
         has_ref = acc.where(F.col("original").isNotNull() & (F.col("original") != 0)).agg(
             F.count(F.lit(1)).alias("refs")

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions.convert import first_digit_run, strip_ws, to_money, to_timestamp_strict
-from presswork.operators.constraints import Rule, enforce
+from presswork.operators.constraints import Rule, enforce, quarantine, split
 from presswork.operators.ranking import page
 from presswork.operators.relations import mark_existing
 from presswork.operators.totals import side_by_side
 from presswork.plans.migrate import Migration
+from presswork.plans.tables import load_folder
+from presswork.session import work_dir
+from presswork.sources.sinks import append_error_events
 from presswork.sources.tables import RAW_TABLES, Snapshot
 
 MONEY = "decimal(38,2)"
@@ -95,8 +98,16 @@ def enforced_payments(snap: Snapshot) -> DataFrame:
 
 
 def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw payment with the rules it breaks and whether it is accepted."""
-    e = enforced_payments(Snapshot(spark, root))
+    """Every raw payment with the rules it breaks and whether it is accepted.
+
+    The checked rows are written once; the accepted rows are then written as
+    the payment table and the rejected rows, with their violations, to the
+    quarantine, both from that written copy.
+    """
+    out = load_folder(spark, root)
+    e = out.stage("payments_enforced", enforced_payments(Snapshot(spark, root)))
+    out.write("payments_accepted", split(e).accepted)
+    out.quarantine("payments", quarantine(split(e).rejected, "order_payments"))
     return e.select(F.col("id").cast("bigint"), "accepted", "violations")
 
 
@@ -313,4 +324,4 @@ def load_error_log(spark: SparkSession, root: str, run_id: str = "run-1") -> Dat
         F.lit(None).cast("string").alias("legacy_id"), F.concat(F.col("n").cast("string"), F.lit(" rows rejected")).alias("message"),
         F.to_json(F.struct(F.col("n").alias("rejected"))).alias("details"),
     )
-    return events.unionByName(summary)
+    return append_error_events(spark, events.unionByName(summary), f"{work_dir(spark)}/error_log")

@@ -20,6 +20,8 @@ from presswork.operators.ranking import top_k
 from presswork.operators.totals import side_by_side, with_totals
 from presswork.plans.migrate import Migration
 from presswork.plans.orders import customer_names_of
+from presswork.session import work_dir
+from presswork.sources.sinks import RunFolder, snapshot_tag
 
 PERIOD_2025 = year(2025)
 AS_OF_DATE = dt.date(2026, 4, 5)
@@ -177,9 +179,17 @@ def _customer_flags(m: Migration, a: Period, b: Period) -> DataFrame:
     )
 
 
-def customer_retention(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025)) -> DataFrame:
-    """Returning, new and lost customers between A and B, with both rates."""
-    f = _customer_flags(Migration.of(spark, root), a, b)
+def customer_retention(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025), n: int = 20) -> DataFrame:
+    """Returning, new and lost customers between A and B, with both rates.
+
+    The per-customer flags are written once to the snapshot's report folder;
+    the counts and the list of the ``n`` returning customers with the highest
+    B revenue (written beside them) both read that table.
+    """
+    m = Migration.of(spark, root)
+    out = RunFolder(spark, f"{work_dir(spark)}/reports/{snapshot_tag(root)}")
+    f = out.stage("customer_flags", _customer_flags(m, a, b))
+    out.write("returning_customers", _returning(m, f, n))
     k = f.agg(
         F.count_if(F.col("in_a")).alias("ativos_a"),
         F.count_if(F.col("in_b")).alias("ativos_b"),
@@ -194,17 +204,20 @@ def customer_retention(spark: SparkSession, root: str, a: Period = year(2024), b
     )
 
 
-def returning_customers(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025), n: int = 20) -> DataFrame:
-    """The n returning customers (active in A and B) with the highest B revenue."""
-    m = Migration.of(spark, root)
-    f = _customer_flags(m, a, b).where(F.col("in_a") & F.col("in_b"))
-    top = top_k(f, [F.col("rev_b").desc(), F.col("cliente_id").asc()], n)
+def _returning(m: Migration, flags: DataFrame, n: int) -> DataFrame:
+    top = top_k(flags.where(F.col("in_a") & F.col("in_b")), [F.col("rev_b").desc(), F.col("cliente_id").asc()], n)
     names = customer_names_of(m).select("cliente_id", F.col("report_name").alias("nome"))
     return top.join(names, "cliente_id", "left").select(
         F.col("rank").cast("int"), "cliente_id", "nome", "rev_a", "rev_b"
     )
 
 
+def returning_customers(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025), n: int = 20) -> DataFrame:
+    """The n returning customers (active in A and B) with the highest B revenue."""
+    m = Migration.of(spark, root)
+    return _returning(m, _customer_flags(m, a, b), n)
+
+
 def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n customers with the highest sales revenue, all time."""
     m = Migration.of(spark, root)

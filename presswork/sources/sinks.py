@@ -10,6 +10,8 @@ previous one visible.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -147,3 +149,54 @@ def error_events(rejects: DataFrame, run_id: str, table: str, stage: str = "inse
 def error_log_sink(events: DataFrame, path: str) -> None:
     """Append error events to the error-log table."""
     events.write.mode("append").parquet(path)
+
+
+def append_error_events(spark: SparkSession, events: DataFrame, log_root: str) -> DataFrame:
+    """Append events to the error-log table at ``log_root`` as one new batch
+    folder, and return the batch as written (the events of this call only)."""
+    batch = f"{log_root.rstrip('/')}/batch={new_run_id()}"
+    events.write.mode("errorifexists").parquet(batch)
+    return spark.read.parquet(batch)
+
+
+def snapshot_tag(root: str) -> str:
+    """A folder name for the loads of one snapshot: its base name and a short hash of its path."""
+    clean = root.rstrip("/")
+    return f"{os.path.basename(clean)}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:10]}"
+
+
+class RunFolder:
+    """The output folder of one load run of one snapshot.
+
+    Every table is written to ``<base>/<table>/run=<run>``, a folder that did
+    not exist before, and read back from there: readers of the run get the
+    written table (with no lineage back to the raw inputs) and nothing that
+    another run wrote is ever replaced. ``base`` lies under the session's
+    shared work folder (``spark.checkpoint.dir``).
+    """
+
+    def __init__(self, spark: SparkSession, base: str, run_id: str | None = None):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.run = run_id or new_run_id()
+
+    def path(self, table: str) -> str:
+        return f"{self.base}/{table}/run={self.run}"
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as this run's ``table`` and return it read back."""
+        path = self.path(table)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def stage(self, table: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate table that several outputs of the run derive from."""
+        return self.write(f"_staging/{table}", df)
+
+    def quarantine(self, table: str, rejects: DataFrame) -> DataFrame:
+        """Write the rejected rows of ``table`` with their reasons."""
+        return self.write(f"_quarantine/{table}", rejects)
+
+    def counts(self, table: str, one_row: DataFrame) -> DataFrame:
+        """Write the load counts of ``table`` (a one-row frame of named counts)."""
+        return self.write(f"_counts/{table}", one_row.select(F.lit(table).alias("table_name"), "*"))

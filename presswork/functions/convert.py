@@ -71,9 +71,9 @@ def to_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
 
     '8%' gives 8, 'R$ 12,50' gives 12.50; '1.234,56' is ambiguous and gives NULL.
     """
-    s = clean_string(c)
-    digits = F.regexp_replace(s, r"[^0-9.,\-]", "")
-    return F.when(digits != "", F.translate(digits, ",", ".").try_cast(f"decimal({precision},{scale})"))
+    # Blank, 'None' and 'null' keep no character, and an empty text casts to NULL.
+    digits = F.regexp_replace(_col(c).cast("string"), r"[^0-9.,\-]", "")
+    return F.translate(digits, ",", ".").try_cast(f"decimal({precision},{scale})")
 
 
 def to_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

@@ -19,18 +19,18 @@ def uuid5(name: Column, namespace: str = DEFAULT_NAMESPACE) -> Column:
     """RFC 4122 UUID version 5 of a UTF-8 name, lower-case with dashes.
 
     SHA-1 over namespace bytes + name bytes, then the version nibble is set to
-    5 and the two variant bits to 10.
+    5 and the two variant bits to 10. A NULL name gives NULL. The digest is
+    referenced only outside conditionals, so Spark computes it once per row.
     """
     ns = F.unhex(F.lit(namespace.replace("-", "")))
     h = F.sha1(F.concat(ns, F.encode(name, "UTF-8")))
     nibble = F.conv(F.substring(h, 17, 1), 16, 10).cast("int")
     variant = F.element_at(F.array(*[F.lit(x) for x in "89ab"]), nibble % 4 + 1)
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.concat(F.lit("5"), F.substring(h, 14, 3)),
-        F.concat(variant, F.substring(h, 18, 3)),
+    return F.concat(
+        F.substring(h, 1, 8), F.lit("-"),
+        F.substring(h, 9, 4), F.lit("-5"),
+        F.substring(h, 14, 3), F.lit("-"),
+        variant, F.substring(h, 18, 3), F.lit("-"),
         F.substring(h, 21, 12),
     )
 
@@ -43,5 +43,5 @@ def usable_id(legacy: Column) -> Column:
 
 def legacy_key(table: str, legacy: Column, namespace: str = DEFAULT_NAMESPACE) -> Column:
     """Key of ``table`` row with this legacy id; NULL for an unusable id."""
-    name = F.concat(F.lit(table + ":"), legacy.cast("string"))
-    return F.when(usable_id(legacy), uuid5(name, namespace))
+    name = F.concat(F.lit(table + ":"), F.when(usable_id(legacy), legacy.cast("string")))
+    return uuid5(name, namespace)

@@ -23,10 +23,13 @@ def spread_key(df: DataFrame, fk: str, buckets: int = 4096) -> Column:
 
     NULL and 0 keys would all hash to one shuffle partition; they get distinct
     negative stand-ins instead (parents are matched only on usable keys), so a
-    mostly-NULL reference column does not pile up in one task.
+    mostly-NULL reference column does not pile up in one task. The stand-in is
+    a hash of the row's id (of the whole row when it has none), so it is the
+    same on every run and every retry.
     """
     valid = F.col(fk).isNotNull() & (F.col(fk) != 0)
-    scatter = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    row = [F.col("id")] if "id" in df.columns else [F.col(c) for c in df.columns]
+    scatter = -1 - F.pmod(F.xxhash64(*row), F.lit(buckets))
     return F.when(valid, F.col(fk).cast("bigint")).otherwise(scatter)
 
 
@@ -57,7 +60,7 @@ def resolve_foreign_key(
         return df.withColumn(out, legacy_key(parent_table, F.col(fk)))
     flag = "_has_" + out
     marked = mark_existing(df, fk, parent_ids, flag, id_col)
-    return marked.withColumn(out, F.when(F.col(flag), legacy_key(parent_table, F.col(fk)))).drop(flag)
+    return marked.withColumn(out, legacy_key(parent_table, F.when(F.col(flag), F.col(fk)))).drop(flag)
 
 
 def drop_orphans(child: DataFrame, fk: str, parent_ids: DataFrame, id_col: str = "id") -> DataFrame:
@@ -82,7 +85,7 @@ def link_self_references(df: DataFrame, ref_col: str, key_table: str, out: str,
     loaded = df.select(F.col(id_col).alias("_self_pk")).distinct().withColumn("_self_hit", F.lit(True))
     out_df = df.join(loaded, F.col(ref_col) == F.col("_self_pk"), "left")
     return out_df.withColumn(
-        out, F.when(F.col("_self_hit"), legacy_key(key_table, F.col(ref_col)))
+        out, legacy_key(key_table, F.when(F.col("_self_hit"), F.col(ref_col)))
     ).drop("_self_pk", "_self_hit")
 
 
@@ -104,7 +107,7 @@ def resolve_lookup(
         F.col("id").alias("_lk_id"), *[F.col(k).alias(v) for k, v in extra.items()]
     )
     joined = df.join(dim, F.col(fk) == F.col("_lk_id"), "left")
-    return joined.withColumn(out, F.when(F.col("_lk_id").isNotNull(), legacy_key(key_table, F.col(fk)))).drop(
+    return joined.withColumn(out, legacy_key(key_table, F.when(F.col("_lk_id").isNotNull(), F.col(fk)))).drop(
         "_lk_id"
     )
 

@@ -18,7 +18,7 @@ from presswork.plans.finance import precheck_ledger
 from presswork.plans.migrate import Migration
 from presswork.plans.quality import precheck_customers
 from presswork.session import work_dir
-from presswork.sources.sinks import error_events, error_log_sink, new_run_id
+from presswork.sources.sinks import RunFolder, error_events, error_log_sink, new_run_id
 
 RUN_SCHEMA = "id string, started_at timestamp, finished_at timestamp, status string, row_counts map<string,bigint>"
 
@@ -41,6 +41,19 @@ def target_tables(m: Migration) -> dict[str, tuple[DataFrame, DataFrame | None]]
     }
 
 
+# Frames that several target tables derive from, staged once per run.
+SHARED_FRAMES = (
+    "customers_staged", "customers_full", "orders_staged", "lines_staged", "payments_staged",
+    "ledger_staged", "shipments_marked",
+)
+
+
+def stage_shared_frames(m: Migration, folder: RunFolder) -> None:
+    """Write the shared intermediate frames once; every table then reads them."""
+    for attr in SHARED_FRAMES:
+        m.materialize(attr, folder.write)
+
+
 def record_run(spark: SparkSession, runs_path: str, run_id: str, started: dt.datetime, status: str,
                counts: dict[str, int] | None = None) -> None:
     finished = None if status == "running" else dt.datetime.now(dt.timezone.utc)
@@ -56,6 +69,7 @@ def migrate_snapshot_job(spark: SparkSession, raw_root: str, out_root: str, run_
     record_run(spark, runs_path, run, started, "running")
     m = Migration.of(spark, raw_root)
     checks = precheck_customers(spark, raw_root).select("passed").first().passed and precheck_ledger(spark, raw_root).select("passed").first().passed
+    stage_shared_frames(m, RunFolder(spark, f"{out_root}/_staging", run))
     report = []
     rejected_total = 0
     for name, (acc, rej) in target_tables(m).items():

@@ -174,7 +174,7 @@ class Migration:
         raw = mark_existing(raw, "cliente", self.snap.customer_ids, "_has_customer")
         stored = raw.select(
             legacy_key("customer_addresses", F.col("id")).alias("id"),
-            F.when(F.col("_has_customer"), legacy_key("shop_customers", F.col("cliente"))).alias("cliente_id"),
+            legacy_key("shop_customers", F.when(F.col("_has_customer"), F.col("cliente"))).alias("cliente_id"),
             clean_text("titulo", name_like=True).alias("titulo"),
             *[clean_text(c).alias(c) for c in ADDRESS_TEXT],
             F.lit(False).alias("principal"),
@@ -308,7 +308,7 @@ class Migration:
         return acc.select(
             legacy_key("order_payments", F.col("id")).alias("id"),
             legacy_key("shop_customers", F.col("cliente")).alias("cliente_id"),
-            F.when(F.col("_has_order"), legacy_key("shop_orders", F.col("pedido"))).alias("pedido_id"),
+            legacy_key("shop_orders", F.when(F.col("_has_order"), F.col("pedido"))).alias("pedido_id"),
             F.coalesce(strip_ws("forma"), F.lit("")).alias("forma"),
             to_money("valor").alias("valor"),
             F.coalesce(to_int("status"), F.lit(0)).alias("status"),
@@ -459,8 +459,8 @@ class Migration:
         raw = mark_existing(raw, "status", statuses, "_known_status")
         return raw.select(
             legacy_key("order_history", F.col("id")).alias("id"),
-            F.when(F.col("_has_order"), legacy_key("shop_orders", F.col("pedido"))).alias("pedido_id"),
-            F.when(F.col("_has_item"), legacy_key("order_lines", F.col("item"))).alias("item_id"),
+            legacy_key("shop_orders", F.when(F.col("_has_order"), F.col("pedido"))).alias("pedido_id"),
+            legacy_key("order_lines", F.when(F.col("_has_item"), F.col("item"))).alias("item_id"),
             F.when(F.col("_known_status"), F.col("status")).cast("int").alias("status_id"),
             "usuario_id",
             F.col("data").cast("timestamp_ntz").alias("created_at"),

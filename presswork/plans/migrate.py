@@ -409,10 +409,15 @@ class Migration:
         def nonzero(c):
             return F.when(c != 0, c)
 
-        title = F.when(F.col("_obj").isNotNull(), F.coalesce(blank_to_null(text("titulo")), blank_to_null("tipo")))
+        def present(key: str):
+            """Text of ``key``; missing, blank and numeric zero give NULL."""
+            t = blank_to_null(text(key))
+            return F.when(~t.rlike(r"^-?0+([.,]0*)?$"), t)
+
+        title = F.when(F.col("_obj").isNotNull(), F.coalesce(present("titulo"), blank_to_null("tipo")))
         days = F.coalesce(nonzero(int_value("prazo")), int_value("prazo_dias"))
         value = F.coalesce(nonzero(dec_value("custo")), dec_value("valor"))
-        when_text = F.coalesce(blank_to_null(text("data")), blank_to_null(text("created_at")))
+        when_text = F.coalesce(present("data"), present("created_at"))
         has_sucesso = F.variant_get(F.col("_obj"), "$.sucesso", "variant").isNotNull()
 
         def boolean(key: str):

@@ -138,3 +138,28 @@ def test_shipment_json_dialects(spark, scratch):
     assert (w.prazo_dias, w.valor, w.sucesso, w.hash, w.modulo) == (None, None, True, "h", "m")
     counts = m.shipment_counts().first()
     assert (counts.orphans, counts.bad_json) == (1, 2)
+
+
+def test_shipment_zero_values_fall_through(spark, scratch):
+    import json
+
+    # made-up delivery records for the test
+    events = [
+        (1, 5, "PAC", json.dumps({"titulo": 0, "data": "0", "created_at": "2025-01-02 03:04:05", "custo": 0,
+                                  "valor": "12,5", "prazo": "0", "prazo_dias": 3})),
+        (2, 5, "Sedex", json.dumps({"titulo": "Sedex 10", "data": "2025-02-03 00:00:00", "sucesso": "sim"})),
+        (3, 5, "X", '{"a": 1, "a": 2}'),
+        (4, 6, "Y", "{}"),
+    ]
+    root = write_snapshot(spark, scratch, {
+        "shipment_events": (events, "id bigint, pedido bigint, tipo string, detalhes string"),
+        "shop_orders": ([(5,)], "id bigint"),
+    })
+    got = {r.id: r for r in Migration(Snapshot(spark, root)).shipments.collect()}
+    assert set(got) == {key("shipment_events", i) for i in (1, 2, 3)}
+    one = got[key("shipment_events", 1)]
+    assert (one.metodo_titulo, one.prazo_dias, str(one.valor), str(one.created_at)) == ("PAC", 3, "12.50", "2025-01-02 03:04:05")
+    two = got[key("shipment_events", 2)]
+    assert two.metodo_titulo == "Sedex 10" and two.sucesso is True
+    three = got[key("shipment_events", 3)]
+    assert three.metodo_titulo is None and three.descricao is None

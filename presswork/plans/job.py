@@ -67,6 +67,15 @@ def migrate_snapshot_job(spark: SparkSession, raw_root: str, out_root: str, run_
     started = dt.datetime.now(dt.timezone.utc)
     runs_path = f"{out_root}/_runs"
     record_run(spark, runs_path, run, started, "running")
+    try:
+        return _load_snapshot(spark, raw_root, out_root, run, started, runs_path, only)
+    except Exception:
+        record_run(spark, runs_path, run, started, "failed")
+        raise
+
+
+def _load_snapshot(spark: SparkSession, raw_root: str, out_root: str, run: str, started: dt.datetime,
+                   runs_path: str, only: list[str] | None) -> DataFrame:
     m = Migration.of(spark, raw_root)
     checks = precheck_customers(spark, raw_root).select("passed").first().passed and precheck_ledger(spark, raw_root).select("passed").first().passed
     stage_shared_frames(m, RunFolder(spark, f"{out_root}/_staging", run))

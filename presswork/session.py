@@ -21,12 +21,36 @@ SETTINGS = {
 }
 
 
+# Sizing for a cluster over the full data. Shuffles start with many partitions
+# and adaptive execution coalesces them to about 128 MB each, so a partition
+# fits an executor's memory however large the tables grow; scans split files
+# into 128 MB tasks; a partition several times the median (the walk-in
+# customer's orders, the automation loop's status history) is split across
+# tasks. Broadcasts stay under Spark's measured-size threshold.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4096",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.localShuffleReader.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app: str = "presswork", **extra: str) -> SparkSession:
-    """A session with the settings the jobs are written for."""
+    """A session with the settings the jobs are written for.
+
+    Without ``master`` (a cluster submission) the cluster sizing applies too;
+    ``extra`` settings win over both.
+    """
     b = SparkSession.builder.appName(app)
+    settings = dict(SETTINGS)
     if master:
         b = b.master(master)
-    for k, v in {**SETTINGS, **extra}.items():
+    else:
+        settings.update(CLUSTER_SETTINGS)
+    for k, v in {**settings, **extra}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 

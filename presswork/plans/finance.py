@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from presswork.functions.convert import join_name
 from presswork.functions.formatting import brl, month_text
 from presswork.functions.keys import legacy_key
+from presswork.operators.filters import count_by
 from presswork.operators.periods import Period, year
 from presswork.operators.reshape import TextRule, at_most_one, first_matching_rule, repair_exclusive
 from presswork.plans.migrate import Migration
@@ -330,3 +331,13 @@ def precheck_ledger(spark: SparkSession, root: str, min_rows: int = 1) -> DataFr
         F.count_if(n_cp >= 2).alias("several_counterparties"),
     )
     return k.withColumn("passed", (F.col("invalid_types") == 0) & (F.col("source") >= min_rows))
+
+
+def ledger_counts_by_type_status(spark: SparkSession, root: str) -> DataFrame:
+    """Entry count, total and mean value per direction and stored status code."""
+    led = Migration.of(spark, root).ledger
+    g = count_by(led, ["tipo", "status"], {"total": F.sum("valor").cast(MONEY)})
+    return g.select(
+        "tipo", direction(F.col("tipo")).alias("direcao"), "status", F.col("count").alias("lancamentos"), "total",
+        F.round(F.col("total") / F.col("count"), 2).cast(MONEY).alias("media"),
+    )

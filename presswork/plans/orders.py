@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.functions.convert import join_name
+from presswork.operators.filters import labelled_counts, lookup_rows
 from presswork.operators.ranking import top_k, with_position
 from presswork.plans.migrate import Migration
 
@@ -280,11 +281,7 @@ def orders_due_soon(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF)
 def order_kpi_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row: total, late, finished and open orders."""
     d = order_dashboard(spark, root)
-    k = d.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("is_atrasado")).alias("late"),
-        F.count_if(F.col("is_finalizado")).alias("finished"),
-    )
+    k = labelled_counts(d, {"total": F.lit(True), "late": F.col("is_atrasado"), "finished": F.col("is_finalizado")})
     return k.select("total", "late", "finished", F.greatest(F.col("total") - F.col("finished"), F.lit(0)).alias("open"))
 
 
@@ -301,7 +298,7 @@ def order_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def customer_order_lookup(spark: SparkSession, root: str, erp_id: int = 1) -> DataFrame:
     """One customer's orders, newest first, found by the customer's legacy id."""
     m = Migration.of(spark, root)
-    key = m.customers.where(F.col("erp_id") == erp_id).select(F.col("id").alias("_cid"))
+    key = lookup_rows(m.customers, "erp_id", erp_id).select(F.col("id").alias("_cid"))
     o = m.orders.join(key, F.col("cliente_id") == F.col("_cid"), "left_semi")
     o = o.select("id", "total", "created_at", "devolucao_completa")
     out = with_position(o, [F.col("created_at").desc_nulls_last(), F.col("id").asc()])

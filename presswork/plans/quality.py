@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.functions.convert import first_digit_run, strip_ws, to_money, to_timestamp_strict
@@ -325,3 +325,39 @@ def load_error_log(spark: SparkSession, root: str, run_id: str = "run-1") -> Dat
         F.to_json(F.struct(F.col("n").alias("rejected"))).alias("details"),
     )
     return append_error_events(spark, events.unionByName(summary), f"{work_dir(spark)}/error_log")
+
+
+def count_changed(rows: Column, previous: Column) -> Column:
+    """The count check of a table without a time column: it fails when the
+    count equals the previous run's; a drop, a rise or no baseline passes."""
+    return previous.isNull() | (rows != previous)
+
+
+def check_count_changed(counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Check rows for current counts (table_name, rows) against a stored
+    baseline (table_name, rows); every table gets a row, pass or fail."""
+    b = baseline.select("table_name", F.col("rows").alias("_previous"))
+    j = counts.join(b, "table_name", "left")
+    return j.select(
+        F.lit("count_changed").alias("check"), F.col("table_name").alias("subject"),
+        F.col("rows").cast("double").alias("observed"), F.col("_previous").cast("double").alias("threshold"),
+        count_changed(F.col("rows"), F.col("_previous")).alias("passed"),
+    )
+
+
+def load_count_changes(spark: SparkSession, root: str) -> DataFrame:
+    """For every successful load run and loaded table, the count check against
+    the previous successful run's count of that table.
+
+    The run table holds one small row per nightly run; its count map is
+    exploded to (run, table, rows) and each table's runs are compared in
+    order of finish time, then run id.
+    """
+    runs = Snapshot(spark, root).load_runs.where((F.col("status") == "success") & F.col("row_counts").isNotNull())
+    per = runs.select("id", "finished_at", F.explode("row_counts").alias("table_name", "rows"))
+    w = Window.partitionBy("table_name").orderBy(F.col("finished_at").asc_nulls_last(), F.col("id"))
+    per = per.withColumn("previous_rows", F.lag("rows").over(w))
+    return per.select(
+        F.col("id").alias("run_id"), "finished_at", "table_name", "rows", "previous_rows",
+        count_changed(F.col("rows"), F.col("previous_rows")).alias("passed"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from presswork.functions.convert import join_name
 from presswork.functions.keys import legacy_key
+from presswork.operators.filters import count_by
 from presswork.operators.periods import Period, named_period, year
 from presswork.operators.ranking import top_k
 from presswork.operators.totals import side_by_side, with_totals
@@ -233,7 +234,7 @@ def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def product_sales(m: Migration, period: Period | None) -> DataFrame:
     """Priced product lines of sales: not archived, with a resolved product."""
-    orders = sales_in(m, period).select(F.col("id").alias("pedido_id"), "cliente_id")
+    orders = sales_in(m, period).select(F.col("id").alias("pedido_id"), "cliente_id", "created_at")
     lines = m.lines.where(~F.col("arquivado") & F.col("produto_id").isNotNull())
     return lines.join(orders, "pedido_id")
 
@@ -345,3 +346,42 @@ def orders_by_named_period(spark: SparkSession, root: str, names=NAMED_PERIODS,
         for i, p in enumerate(periods)
     ]
     return k.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def orders_by_shipping_method(spark: SparkSession, root: str, period: Period = PERIOD_2025) -> DataFrame:
+    """Sales per shipping method in a period: orders, revenue and average ticket;
+    orders without a method form their own group."""
+    s = sales_in(Migration.of(spark, root), period)
+    g = count_by(s, ["frete_tipo"], {"faturamento": revenue(), "frete": F.coalesce(F.sum("frete_valor"), F.lit(0)).cast(MONEY)})
+    return g.select(
+        "frete_tipo", F.col("count").alias("pedidos"), "faturamento", "frete",
+        ticket(F.col("faturamento"), F.col("count")).alias("ticket_medio"),
+    )
+
+
+def product_comparison(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025), n: int = 15) -> DataFrame:
+    """Top n products of period B by revenue with their period A revenue, the
+    change, the change in percent and their share of all B product revenue.
+
+    Revenue counts priced lines of sales (as in top_products); a product
+    absent in A has 0 there and a NULL change in percent.
+    """
+    m = Migration.of(spark, root)
+    ls = product_sales(m, None)
+    in_a, in_b = a.contains(F.col("created_at")), b.contains(F.col("created_at"))
+    value = F.col("valor") * F.col("qtde")
+    per = ls.where(in_a | in_b).groupBy("produto_id").agg(
+        F.coalesce(F.sum(F.when(in_a, value)), F.lit(0)).cast("decimal(38,6)").alias("rev_a"),
+        F.coalesce(F.sum(F.when(in_b, value)), F.lit(0)).cast("decimal(38,6)").alias("rev_b"),
+        F.count_distinct(F.when(in_b, F.col("pedido_id"))).alias("orders_b"),
+    )
+    total_b = per.agg(F.sum("rev_b").cast("double").alias("_total_b"))
+    top = top_k(per.where(F.col("rev_b") > 0), [F.col("rev_b").desc(), F.col("produto_id").asc()], n)
+    titles = m.snap.lookup("produto").select(legacy_key("lookups", F.col("id")).alias("produto_id"), "titulo")
+    j = with_totals(top.join(titles, "produto_id", "left"), total_b)
+    delta = (F.col("rev_b") - F.col("rev_a")).cast("decimal(38,6)")
+    return j.select(
+        F.col("rank").cast("int"), "produto_id", "titulo", "rev_a", "rev_b", delta.alias("delta"),
+        F.when(F.col("rev_a") != 0, delta.cast("double") / F.col("rev_a").cast("double") * 100).alias("delta_pct"),
+        "orders_b", (F.col("rev_b").cast("double") / F.col("_total_b") * 100).alias("share_b"),
+    )

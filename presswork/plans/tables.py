@@ -15,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.operators.constraints import quarantine, split
+from presswork.operators.mapping import TableSpec, load_generic
 from presswork.plans.migrate import Migration
 from presswork.session import work_dir
 from presswork.sources.sinks import RunFolder, snapshot_tag
+from presswork.sources.tables import Snapshot
 
 
 def load_folder(spark: SparkSession, root: str) -> RunFolder:
@@ -133,4 +136,33 @@ def migrate_coupons(spark: SparkSession, root: str) -> DataFrame:
     return coupons.join(bridge.withColumnRenamed("cupom_id", "id"), "id", "left")
 
 
+
+
+# The product table: product lookups mapped by the generic chain. The price is
+# text in the target table; the category references the product category tree.
+PRODUCT_SPEC = TableSpec(
+    table="lookups",
+    columns={"id": "id", "titulo": "titulo", "preco": "preco", "categoria_id": "categoria"},
+    foreign_keys={"categoria_id": "product_categories"},
+    overrides={"preco": "string"},
+    required=("titulo",),
+)
+
+
+def migrate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Load the product table with the generic mapping chain; a category that
+    is not in the category tree becomes NULL; products without a title are
+    quarantined."""
+    snap = Snapshot(spark, root)
+    raw = snap.lookup("produto")
+    parents = {"categoria_id": snap.product_categories.select("id")}
+    checked = load_generic(raw, PRODUCT_SPEC, parent_ids=parents)
+    out = load_folder(spark, root)
+    staged = out.stage("products", checked)
+    parts = split(staged)
+    products = out.write("products", parts.accepted.drop("__legacy_id"))
+    out.quarantine("products", quarantine(parts.rejected, "lookups", legacy_id="__legacy_id"))
+    return products
+
+
 __all__ = [n for n in dir() if n.startswith("migrate_") or n == "split_customer_subtypes"]

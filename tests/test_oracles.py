@@ -18,6 +18,7 @@ QUERIES = {
     "audit_keys": quality.audit_keys,
     "audit_orphans": quality.audit_orphans,
     "snapshot_status": quality.snapshot_status,
+    "load_count_changes": quality.load_count_changes,
     "categorize_expenses": finance.categorize_expenses,
     "consolidate_ledger_categories": finance.consolidate_ledger_categories,
     "enforce_constraints": quality.enforce_constraints,

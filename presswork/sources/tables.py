@@ -36,9 +36,13 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """The raw table ``name``; its files are listed and its schema read once."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:

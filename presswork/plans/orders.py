@@ -83,8 +83,10 @@ def item_rollup_of(m: Migration, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
 
 
 def item_rollup(spark: SparkSession, root: str, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
-    """Line roll-up per order that has lines."""
-    return item_rollup_of(Migration.of(spark, root), floor)
+    """Line roll-up per loaded order that has lines (lines of rejected orders are left out)."""
+    m = Migration.of(spark, root)
+    loaded = m.orders.select(F.col("id").alias("pedido_id"))
+    return item_rollup_of(m, floor).join(loaded, "pedido_id", "left_semi")
 
 
 def person_company_names(m: Migration) -> DataFrame:

@@ -72,3 +72,17 @@ def test_category_merge_is_idempotent(spark, small):
     assert entries.count() == Snapshot(spark, small).ledger_entries.count()
     titles = {r.titulo for r in twice}
     assert {"INSUMOS", "MANUTENÇÃO"} <= titles
+
+
+def test_load_summary_adds_up(spark, small):
+    rows = quality.load_summary(spark, small).collect()
+    per_table = [r for r in rows if r.table_name is not None]
+    overall = [r for r in rows if r.level is None and r.table_name is None]
+    assert len(overall) == 1
+    assert overall[0].accepted == sum(r.accepted for r in per_table)
+    assert overall[0].rejected == sum(r.rejected for r in per_table)
+    for level in {r.level for r in per_table}:
+        sub = [r for r in rows if r.level == level and r.table_name is None][0]
+        assert sub.accepted == sum(r.accepted for r in per_table if r.level == level)
+    for r in per_table:
+        assert r.rejected >= 0 and r.accepted + r.rejected == read_table(spark, small, r.table_name).count()

@@ -153,3 +153,59 @@ def test_ledger_dashboard_matches_brute_force(spark, root):
         month = e.data.date().replace(day=1) if e.data is not None else None
         assert (g.direcao, g.mes, g.valor, g.situacao, g.is_atrasado) == (direction, month, e.valor, sit, late)
         assert (g.categoria_nome == "Sem Categoria") == (e.categoria_id is None)
+
+
+def test_earlier_dashboard_and_rollup(spark, root):
+    m = Migration.of(spark, root)
+    titles = {str(r.id): r.titulo for r in m.snap.lookup("status").collect()}
+    by_order = collections.defaultdict(list)
+    for line in m.lines.collect():
+        by_order[line.pedido_id].append(line)
+    old_floor = dt.datetime(1900, 1, 1)
+    got = {r.pedido_id: r for r in orders.order_dashboard_v2(spark, root).collect()}
+    roll = {r.pedido_id: r for r in orders.item_rollup(spark, root).collect()}
+    assert set(roll) == {k for k in by_order if k in got}
+    for o in m.orders.collect():
+        ls = by_order[o.id]
+        labels = sorted({titles.get(x.status, x.status) for x in ls if x.status is not None})
+        statuses = ", ".join(labels) if labels else None
+        ent = [x.previsao_entrega for x in ls if x.previsao_entrega is not None and x.previsao_entrega >= old_floor]
+        prod = [x.previsao_producao for x in ls if x.previsao_producao is not None and x.previsao_producao >= old_floor]
+        due = max(ent) if ent else (min(prod) if prod else None)
+        closed = any(w in (statuses or "").lower() for w in ("entregue", "finalizado", "concluid", "cancelad"))
+        late = due is not None and due < AS_OF and not closed
+        g = got[o.id]
+        assert (g.statuses, g.data_prazo, g.is_atrasado, g.dias_em_atraso) == (
+            statuses, due, late, (AS_OF.date() - due.date()).days if late else 0)
+        if ls:
+            r = roll[o.id]
+            e2 = [x.previsao_entrega for x in ls if x.previsao_entrega is not None and x.previsao_entrega >= FLOOR]
+            p2 = [x.previsao_producao for x in ls if x.previsao_producao is not None and x.previsao_producao >= FLOOR]
+            value = sum((x.valor * (x.qtde if x.qtde is not None else 1) for x in ls), decimal.Decimal(0))
+            assert (r.qtde_itens, r.valor_total, r.statuses, r.ultima_entrega, r.primeira_producao) == (
+                len(ls), value, statuses, max(e2) if e2 else None, min(p2) if p2 else None)
+
+
+def test_deliveries_keep_orders_without_shipments(spark, root):
+    m = Migration.of(spark, root)
+    ships = collections.defaultdict(list)
+    for s in m.shipments.collect():
+        ships[s.pedido_id].append(s.id)
+    want = collections.Counter()
+    for o in m.orders.collect():
+        for sid in ships.get(o.id) or [None]:
+            want[(o.id, sid)] += 1
+    got = collections.Counter((r.pedido_id, r.shipment_id) for r in orders.order_deliveries(spark, root).collect())
+    assert got == want
+
+
+def test_earlier_ledger_view(spark, root):
+    m = Migration.of(spark, root)
+    got = {r.id: r for r in finance.ledger_dashboard_v2(spark, root).collect()}
+    for e in m.ledger.collect():
+        first = next((d for d in (e.data, e.data_emissao, e.data_pagto) if d is not None), None)
+        sit = {0: "CANCELADO", 1: "ABERTO", 2: "PAGO"}.get(e.status)
+        late = e.status == 1 and e.data is not None and e.data.date() < AS_OF.date()
+        g = got[e.id]
+        assert (g.situacao, g.mes, g.is_atrasado, g.realizado) == (
+            sit, first.date().replace(day=1) if first else None, late, e.status == 2)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.functions.convert import first_digit_run, strip_ws, to_money, to_timestamp_strict
+from presswork.operators.checks import count_changed, freshness_check, row_count_check, rows_after_check
 from presswork.operators.constraints import Rule, enforce, quarantine, split
 from presswork.operators.ranking import page
 from presswork.operators.relations import mark_existing
@@ -255,7 +256,11 @@ def verify_load(
     spark: SparkSession, root: str, tables=RAW_TABLES, timed=TIMED_TABLES, as_of: dt.datetime = VERIFY_AS_OF,
     max_hours: float = 72, cutoff: dt.datetime = VERIFY_CUTOFF, min_rows: int = 1, time_col: str = "data",
 ) -> DataFrame:
-    """Row-count, freshness and recent-row checks; every check is reported."""
+    """Row-count, freshness and recent-row checks; every check is reported.
+
+    Each table is aggregated once; tables with a time column also get the
+    freshness check and the count of rows after the cutoff.
+    """
     snap = Snapshot(spark, root)
     parts = []
     for t in tables:
@@ -266,19 +271,17 @@ def verify_load(
                 F.count(F.lit(1)).alias("n"), F.max(ts).alias("newest"),
                 F.count_if(ts > F.lit(cutoff).cast("timestamp_ntz")).alias("after"),
             )
-            age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("newest").cast("timestamp"))) / 3.6e9
             checks = [
-                F.struct(F.lit("row_count").alias("check"), F.col("n").cast("double").alias("observed"), F.lit(float(min_rows)).alias("threshold")),
-                F.struct(F.lit("freshness").alias("check"), age.cast("double").alias("observed"), F.lit(float(max_hours)).alias("threshold")),
-                F.struct(F.lit("rows_after").alias("check"), F.col("after").cast("double").alias("observed"), F.lit(float(min_rows)).alias("threshold")),
+                row_count_check(F.col("n"), min_rows),
+                freshness_check(F.col("newest"), as_of, max_hours),
+                rows_after_check(F.col("after"), min_rows),
             ]
         else:
             k = df.agg(F.count(F.lit(1)).alias("n"))
-            checks = [F.struct(F.lit("row_count").alias("check"), F.col("n").cast("double").alias("observed"), F.lit(float(min_rows)).alias("threshold"))]
-        parts.append(k.select(F.explode(F.array(*checks)).alias("c")).select("c.check", F.lit(t).alias("subject"), "c.observed", "c.threshold"))
-    out = union_all(parts)
-    passed = F.when(F.col("check") == "freshness", F.col("observed") <= F.col("threshold")).otherwise(F.col("observed") >= F.col("threshold"))
-    return out.withColumn("passed", F.coalesce(passed, F.lit(False)))
+            checks = [row_count_check(F.col("n"), min_rows)]
+        parts.append(k.select(F.explode(F.array(*checks)).alias("c")).select(
+            "c.check", F.lit(t).alias("subject"), "c.observed", "c.threshold", "c.passed"))
+    return union_all(parts)
 
 
 def failed_checks(checks: DataFrame) -> DataFrame:
@@ -327,24 +330,6 @@ def load_error_log(spark: SparkSession, root: str, run_id: str = "run-1") -> Dat
     return append_error_events(spark, events.unionByName(summary), f"{work_dir(spark)}/error_log")
 
 
-def count_changed(rows: Column, previous: Column) -> Column:
-    """The count check of a table without a time column: it fails when the
-    count equals the previous run's; a drop, a rise or no baseline passes."""
-    return previous.isNull() | (rows != previous)
-
-
-def check_count_changed(counts: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Check rows for current counts (table_name, rows) against a stored
-    baseline (table_name, rows); every table gets a row, pass or fail."""
-    b = baseline.select("table_name", F.col("rows").alias("_previous"))
-    j = counts.join(b, "table_name", "left")
-    return j.select(
-        F.lit("count_changed").alias("check"), F.col("table_name").alias("subject"),
-        F.col("rows").cast("double").alias("observed"), F.col("_previous").cast("double").alias("threshold"),
-        count_changed(F.col("rows"), F.col("_previous")).alias("passed"),
-    )
-
-
 def load_count_changes(spark: SparkSession, root: str) -> DataFrame:
     """For every successful load run and loaded table, the count check against
     the previous successful run's count of that table.

@@ -58,6 +58,7 @@ def test_numeric_flags_are_true_unless_zero(spark):
 
 
 def test_generic_chain_checks_parents_requires_and_validates(spark):
+    # made-up product rows for the test
     raw = spark.createDataFrame(
         [(1, "A", 10), (2, None, 11), (3, "C", 99), (0, "Z", 10), (4, "D", None)],
         "id bigint, titulo string, cat bigint")
@@ -82,6 +83,7 @@ def test_defaults_domains_and_json(spark):
 
 def test_filters_skip_none_and_use_half_open_ranges(spark):
     t = dt.datetime
+    # made-up customers for the test
     df = spark.createDataFrame(
         [(1, "Ana Paula", 10, t(2025, 1, 1)), (2, "BRUNO", None, t(2025, 1, 31, 23, 59)), (3, "ana", 30, t(2025, 2, 1))],
         "id int, nome string, v int, d timestamp_ntz")

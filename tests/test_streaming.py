@@ -8,6 +8,7 @@ from presswork.streaming.refresh import loaded_snapshots
 
 def test_only_successful_runs_count_as_loaded(spark, scratch):
     t = dt.datetime(2026, 4, 5, 1, 0, 0)
+    # made-up run records for the test
     runs = [
         ("snapA-e0-0a1b2c3d", t, None, "running", None),
         ("snapA-e0-0a1b2c3d", t, t, "success", {"orders": 3}),

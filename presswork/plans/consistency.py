@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.operators.periods import year
 from presswork.operators.totals import side_by_side
 from presswork.plans import finance, sales
 from presswork.plans.migrate import Migration
@@ -67,4 +66,4 @@ def history_snapshot(spark: SparkSession, root: str, target: dt.date = dt.date(2
     return snapshot_scan(h, "data", target).select("id", "pedido", "item", "status", "usuario", "data")
 
 
-__all__ = ["report_consistency", "history_snapshot", "year"]
+__all__ = ["report_consistency", "history_snapshot"]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from presswork.functions.convert import (
     blank_to_null,
-    clean_string,
     first_digit_run,
     strip_ws,
     to_bool,
@@ -544,4 +543,4 @@ def raw_counts(snap: Snapshot, tables: list[str]) -> DataFrame:
     return out.withColumnRenamed("count", "rows")
 
 
-__all__ = ["Migration", "raw_counts", "clean_string", "to_bool", "to_decimal"]
+__all__ = ["Migration", "raw_counts"]

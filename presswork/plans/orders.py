@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions.convert import join_name
@@ -310,5 +310,5 @@ def customer_order_lookup(spark: SparkSession, root: str, erp_id: int = 1) -> Da
 __all__ = [
     "item_rollup", "order_dashboard", "order_dashboard_v2", "customer_names", "current_order_status",
     "orders_by_current_status", "overdue_orders", "order_stage_funnel", "order_worklist", "orders_due_soon",
-    "order_kpi_counts", "order_deliveries", "customer_order_lookup", "Window",
+    "order_kpi_counts", "order_deliveries", "customer_order_lookup",
 ]

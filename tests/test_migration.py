@@ -1,7 +1,5 @@
 import uuid
 
-from pyspark.sql import functions as F
-
 from presswork.plans.migrate import Migration
 from presswork.sources.tables import Snapshot
 from tests.conftest import write_snapshot

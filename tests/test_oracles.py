@@ -1,6 +1,5 @@
 """Each query with a reference SQL file is compared with DuckDB over the same tables."""
 
-import datetime as dt
 import decimal
 import math
 import os

@@ -157,23 +157,43 @@ def order_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return order_dashboard_of(Migration.of(spark, root))
 
 
-def order_dashboard_v2(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The earlier order view: statuses exposed, NULL statuses can be late."""
+# Keywords that close an order for lateness in the first dashboard.
+FIRST_CLOSING_KEYWORDS = ("entregue", "finalizado")
+
+
+def order_dashboard_v2(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, version: int = 2) -> DataFrame:
+    """An earlier order view with the concatenated statuses exposed.
+
+    Version 2: statuses are line labels, the due date is the latest delivery
+    date, else the earliest production date (dates before 1900 ignored);
+    'entregue', 'finalizado', 'concluid' or 'cancelad' close an order; a
+    closed order has 0 days late. Version 1: statuses are the raw line status
+    texts, the due date is the earliest production date, only 'entregue' and
+    'finalizado' close an order, and days late are counted for every order
+    past its due date, closed or not. In both, NULL statuses can be late.
+    """
+    if version not in (1, 2):
+        raise ValueError(f"unknown dashboard version {version}")
     m = Migration.of(spark, root)
     orders = m.orders.select(F.col("id").alias("pedido_id"))
-    roll = item_rollup_of(m, OLD_DATE_FLOOR)
-    j = orders.join(roll, "pedido_id", "left")
-    due = F.coalesce(F.col("ultima_entrega"), F.col("primeira_producao"))
     ts = F.lit(as_of).cast("timestamp_ntz")
-    closed = contains_any(F.col("statuses"), OLD_CLOSING_KEYWORDS)
-    late = F.coalesce(due.isNotNull() & (due < ts) & ~closed, F.lit(False))
-    return j.select(
-        "pedido_id",
-        "statuses",
-        due.alias("data_prazo"),
-        late.alias("is_atrasado"),
-        F.when(late, F.datediff(F.to_date(ts), F.to_date(due))).otherwise(0).cast("int").alias("dias_em_atraso"),
-    )
+    if version == 2:
+        roll = item_rollup_of(m, OLD_DATE_FLOOR)
+        due = F.coalesce(F.col("ultima_entrega"), F.col("primeira_producao"))
+        closing = OLD_CLOSING_KEYWORDS
+    else:
+        roll = m.lines.groupBy("pedido_id").agg(
+            F.min("previsao_producao").alias("_due"),
+            F.nullif(F.array_join(F.array_sort(F.collect_set("status")), ", "), F.lit("")).alias("statuses"),
+        )
+        due = F.col("_due")
+        closing = FIRST_CLOSING_KEYWORDS
+    j = orders.join(roll, "pedido_id", "left")
+    past = F.coalesce(due.isNotNull() & (due < ts), F.lit(False))
+    late = past & ~contains_any(F.col("statuses"), closing)
+    counted = late if version == 2 else past
+    days = F.when(counted, F.greatest(F.datediff(F.to_date(ts), F.to_date(due)), F.lit(0))).otherwise(0)
+    return j.select("pedido_id", "statuses", due.alias("data_prazo"), late.alias("is_atrasado"), days.cast("int").alias("dias_em_atraso"))
 
 
 def current_status_of(m: Migration) -> DataFrame:

@@ -209,3 +209,22 @@ def test_earlier_ledger_view(spark, root):
         g = got[e.id]
         assert (g.situacao, g.mes, g.is_atrasado, g.realizado) == (
             sit, first.date().replace(day=1) if first else None, late, e.status == 2)
+
+
+def test_first_dashboard_version(spark, root):
+    m = Migration.of(spark, root)
+    by_order = collections.defaultdict(list)
+    for line in m.lines.collect():
+        by_order[line.pedido_id].append(line)
+    got = {r.pedido_id: r for r in orders.order_dashboard_v2(spark, root, version=1).collect()}
+    for o in m.orders.collect():
+        ls = by_order[o.id]
+        raw = sorted({x.status for x in ls if x.status is not None})
+        statuses = ", ".join(raw) if raw else None
+        prod = [x.previsao_producao for x in ls if x.previsao_producao is not None]
+        due = min(prod) if prod else None
+        past = due is not None and due < AS_OF
+        late = past and not any(w in (statuses or "").lower() for w in ("entregue", "finalizado"))
+        g = got[o.id]
+        assert (g.statuses, g.data_prazo, g.is_atrasado, g.dias_em_atraso) == (
+            statuses, due, late, max((AS_OF.date() - due.date()).days, 0) if past else 0)

@@ -99,20 +99,28 @@ def ledger_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return ledger_dashboard_of(Migration.of(spark, root))
 
 
-def ledger_dashboard_v2(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
-    """The earlier ledger view: status from the stored code, month from the first date present."""
+def ledger_dashboard_v2(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE, version: int = 2) -> DataFrame:
+    """An earlier ledger view: status from the stored code, month from the first date present.
+
+    An open entry (status 1) is late once its due date has passed. Version 2
+    counts an entry as realised when its status is 2 (paid); version 1 when it
+    has a payment date.
+    """
+    if version not in (1, 2):
+        raise ValueError(f"unknown ledger view version {version}")
     led = Migration.of(spark, root).ledger
     sit = F.lit(None).cast("string")
     for code, name in reversed(list(OLD_STATUS_NAMES.items())):
         sit = F.when(F.col("status") == code, F.lit(name)).otherwise(sit)
     late = (F.col("status") == 1) & F.coalesce(F.to_date("data") < F.lit(as_of), F.lit(False))
+    realised = (F.col("status") == 2) if version == 2 else F.col("data_pagto").isNotNull()
     return led.select(
         "id",
         sit.alias("situacao"),
         F.trunc(F.coalesce("data", "data_emissao", "data_pagto"), "month").alias("mes"),
         "valor",
         late.alias("is_atrasado"),
-        (F.col("status") == 2).alias("realizado"),
+        realised.alias("realizado"),
     )
 
 

@@ -228,3 +228,9 @@ def test_first_dashboard_version(spark, root):
         g = got[o.id]
         assert (g.statuses, g.data_prazo, g.is_atrasado, g.dias_em_atraso) == (
             statuses, due, late, max((AS_OF.date() - due.date()).days, 0) if past else 0)
+
+
+def test_first_ledger_view_realises_paid_entries(spark, root):
+    m = Migration.of(spark, root)
+    got = {r.id: r.realizado for r in finance.ledger_dashboard_v2(spark, root, version=1).collect()}
+    assert got == {e.id: e.data_pagto is not None for e in m.ledger.collect()}

@@ -8,6 +8,8 @@ zone is UTC so that timestamps without zone never shift.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -56,8 +58,18 @@ def build_session(master: str | None = None, app: str = "presswork", **extra: st
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: the session's checkpoint dir."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for intermediate and output tables: the session's
+    checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster it must be set to a folder every executor reaches. Only on a
+    local master, where every task runs on this machine, an unset folder is
+    replaced by a new folder of its own.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")

@@ -11,9 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.operators.periods import year
 from presswork.operators.totals import side_by_side
 from presswork.plans import finance, sales
 from presswork.plans.migrate import Migration
+from presswork.session import work_dir
+from presswork.sources.sinks import RunFolder, snapshot_tag
 from presswork.sources.snapshots import snapshot_scan
 
 # Gate name -> (comparison, threshold): observed must be <= threshold ('le') or == it ('eq').
@@ -28,16 +31,25 @@ GATES = {
 
 
 def report_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Six gates that the sales and finance reports agree with each other."""
-    summ = sales.sales_summary(spark, root).select(
+    """Six gates that the sales and finance reports agree with each other.
+
+    All reports share one migration whose order, line and ledger stages are
+    written once to the snapshot's report folder, so the gates read each raw
+    table once however many reports they compare.
+    """
+    m = Migration.of(spark, root)
+    out = RunFolder(spark, f"{work_dir(spark)}/reports/{snapshot_tag(root)}")
+    for attr in ("orders_staged", "lines_staged", "ledger_staged"):
+        m.materialize(attr, out.stage)
+    summ = sales.sales_summary_of(m).select(
         F.col("faturamento").cast("double").alias("rev"), F.col("pedidos").alias("n"), F.col("ticket_medio").cast("double").alias("t")
     )
-    prods = sales.product_totals(Migration.of(spark, root), sales.PERIOD_2025)
+    prods = sales.product_totals(m, sales.PERIOD_2025)
     best = prods.agg(F.max("faturamento").cast("double").alias("best"))
-    top15 = sales.top_products(spark, root).agg(F.sum("faturamento").cast("double").alias("top15"))
-    shares = finance.expense_shares(spark, root).agg(F.sum("pct").alias("shares"))
-    ret = sales.customer_retention(spark, root)
-    dec = sales.revenue_decomposition(spark, root)
+    top15 = sales.top_products_of(m).agg(F.sum("faturamento").cast("double").alias("top15"))
+    shares = finance.expense_shares_of(m).agg(F.sum("pct").alias("shares"))
+    ret = sales.retention_counts(sales.customer_flags(m, year(2024), year(2025)))
+    dec = sales.revenue_decomposition_of(m)
     k = side_by_side(summ, best, top15, shares, ret, dec)
 
     def pct_of_rev(c):

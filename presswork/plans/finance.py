@@ -205,7 +205,11 @@ def expense_shares(spark: SparkSession, root: str, period: Period = year(2025),
     Totals are grouped first; ranking then runs over one row per category,
     a set bounded by the category dimension.
     """
-    d = ledger_dashboard(spark, root)
+    return expense_shares_of(Migration.of(spark, root), period, n)
+
+
+def expense_shares_of(m: Migration, period: Period = year(2025), n: int = 5) -> DataFrame:
+    d = ledger_dashboard_of(m)
     inp = F.col("mes").isNotNull() & (F.col("mes") >= F.lit(period.start)) & (F.col("mes") < F.lit(period.end))
     per = d.where((F.col("direcao") == "Saída") & inp).groupBy("categoria_nome").agg(F.sum("valor").alias("total"))
     w = Window.orderBy(F.col("total").desc(), F.col("categoria_nome").asc())

@@ -62,7 +62,11 @@ def sales_in(m: Migration, period: Period | None) -> DataFrame:
 
 def sales_summary(spark: SparkSession, root: str, period: Period = PERIOD_2025) -> DataFrame:
     """Revenue, orders, average ticket and distinct customers of a period's sales."""
-    s = sales_in(Migration.of(spark, root), period)
+    return sales_summary_of(Migration.of(spark, root), period)
+
+
+def sales_summary_of(m: Migration, period: Period = PERIOD_2025) -> DataFrame:
+    s = sales_in(m, period)
     k = s.agg(revenue().alias("faturamento"), F.count(F.lit(1)).alias("pedidos"), F.count_distinct("cliente_id").alias("clientes"))
     return k.select("faturamento", "pedidos", ticket(F.col("faturamento"), F.col("pedidos")).alias("ticket_medio"), "clientes")
 
@@ -121,7 +125,11 @@ def _two_period_totals(m: Migration, a: Period, b: Period) -> DataFrame:
 
 def revenue_decomposition(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025)) -> DataFrame:
     """Revenue change from A to B split into a volume and a ticket effect."""
-    t = _two_period_totals(Migration.of(spark, root), a, b)
+    return revenue_decomposition_of(Migration.of(spark, root), a, b)
+
+
+def revenue_decomposition_of(m: Migration, a: Period = year(2024), b: Period = year(2025)) -> DataFrame:
+    t = _two_period_totals(m, a, b)
     ta = F.when(F.col("pedidos_a") > 0, F.col("receita_a") / F.col("pedidos_a"))
     tb = F.when(F.col("pedidos_b") > 0, F.col("receita_b") / F.col("pedidos_b"))
     t = t.withColumn("ticket_a", ta).withColumn("ticket_b", tb)
@@ -167,7 +175,7 @@ def compare_periods(spark: SparkSession, root: str, periods: tuple[Period, ...]
     return k.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _customer_flags(m: Migration, a: Period, b: Period) -> DataFrame:
+def customer_flags(m: Migration, a: Period, b: Period) -> DataFrame:
     """Per customer: active in A, active in B, and revenue in each."""
     s = m.sales.where(F.col("cliente_id").isNotNull())
     in_a, in_b = a.contains(F.col("created_at")), b.contains(F.col("created_at"))
@@ -189,9 +197,14 @@ def customer_retention(spark: SparkSession, root: str, a: Period = year(2024), b
     """
     m = Migration.of(spark, root)
     out = RunFolder(spark, f"{work_dir(spark)}/reports/{snapshot_tag(root)}")
-    f = out.stage("customer_flags", _customer_flags(m, a, b))
+    f = out.stage("customer_flags", customer_flags(m, a, b))
     out.write("returning_customers", _returning(m, f, n))
-    k = f.agg(
+    return retention_counts(f)
+
+
+def retention_counts(flags: DataFrame) -> DataFrame:
+    """One row of retention counts and rates from per-customer activity flags."""
+    k = flags.agg(
         F.count_if(F.col("in_a")).alias("ativos_a"),
         F.count_if(F.col("in_b")).alias("ativos_b"),
         F.count_if(F.col("in_a") & F.col("in_b")).alias("retornantes"),
@@ -216,7 +229,7 @@ def _returning(m: Migration, flags: DataFrame, n: int) -> DataFrame:
 def returning_customers(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025), n: int = 20) -> DataFrame:
     """The n returning customers (active in A and B) with the highest B revenue."""
     m = Migration.of(spark, root)
-    return _returning(m, _customer_flags(m, a, b), n)
+    return _returning(m, customer_flags(m, a, b), n)
 
 
 def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -250,7 +263,10 @@ def product_totals(m: Migration, period: Period | None) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str, period: Period = PERIOD_2025, n: int = 15) -> DataFrame:
     """The n products with the highest revenue in a period."""
-    m = Migration.of(spark, root)
+    return top_products_of(Migration.of(spark, root), period, n)
+
+
+def top_products_of(m: Migration, period: Period = PERIOD_2025, n: int = 15) -> DataFrame:
     g = product_totals(m, period)
     top = top_k(g, [F.col("faturamento").desc_nulls_last(), F.col("produto_id").asc()], n)
     titles = m.snap.lookup("produto").select(legacy_key("lookups", F.col("id")).alias("produto_id"), "titulo")
@@ -262,7 +278,7 @@ def top_products(spark: SparkSession, root: str, period: Period = PERIOD_2025, n
 def customer_comparison(spark: SparkSession, root: str, a: Period = year(2024), b: Period = year(2025), n: int = 20) -> DataFrame:
     """Top n customers of period B with their A values, change, ticket and share."""
     m = Migration.of(spark, root)
-    f = _customer_flags(m, a, b)
+    f = customer_flags(m, a, b)
     total_b = f.agg(F.sum("rev_b").cast("double").alias("_total_b"))
     top = top_k(f.where(F.col("rev_b") > 0), [F.col("rev_b").desc(), F.col("cliente_id").asc()], n)
     names = customer_names_of(m).select("cliente_id", F.col("report_name").alias("nome"))

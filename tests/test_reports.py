@@ -52,3 +52,22 @@ def test_ledger_counts_by_type_status_match_brute_force(spark, small):
         want[(r.tipo, r.status)][1] += r.valor
     got = {(r.tipo, r.status): [r.lancamentos, r.total] for r in finance.ledger_counts_by_type_status(spark, small).collect()}
     assert got == dict(want)
+
+
+def test_consistency_gates(spark, small):
+    from presswork.plans import consistency
+
+    got = {r.gate: r for r in consistency.report_consistency(spark, small).collect()}
+    assert set(got) == {"ticket_x_orders", "product_below_total", "top15_within", "shares_within",
+                        "retention_adds", "decomposition_adds"}
+    assert got["retention_adds"].observed == 0 and got["retention_adds"].passed
+    assert got["decomposition_adds"].passed
+    assert got["ticket_x_orders"].observed <= 2 and got["ticket_x_orders"].passed
+    summary = sales.sales_summary(spark, small).first()
+    best = sales.product_totals(Migration.of(spark, small), year(2025)).agg(F.max("faturamento")).first()[0]
+    assert got["product_below_total"].observed == float(best) / float(summary.faturamento) * 100
+    for r in got.values():
+        assert r.passed == (r.observed is not None and r.observed <= {"retention_adds": 0, "shares_within": 100 + 1e-6,
+                                                                        "ticket_x_orders": 2, "top15_within": 120,
+                                                                        "product_below_total": 100,
+                                                                        "decomposition_adds": 0.01}[r.gate])

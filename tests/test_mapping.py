@@ -102,3 +102,20 @@ def test_counts_keep_null_groups(spark):
     assert got == {"a": (1, 1), None: (2, 5)}
     one = labelled_counts(df, {"all": F.lit(True), "big": F.col("v") > 1, "nullk": F.col("k").isNull()}).first()
     assert (one["all"], one.big, one.nullk) == (3, 2, 2)
+
+
+def test_scan_reads_only_mapped_columns_and_row_rules_divert(spark, scratch):
+    from presswork.operators.mapping import apply_row_rules, mapped_scan, recode_enum
+
+    # made-up raw rows for the test
+    spark.createDataFrame([(1, " Fisica ", "x"), (2, "PJ", "y"), (3, "outro", "z")], "id bigint, tipo string, junk string") \
+        .write.parquet(f"{scratch}/t.parquet")
+    spec = TableSpec("t", {"id": "id", "tipo": "tipo"})
+    raw = mapped_scan(spark, f"{scratch}/t.parquet", spec)
+    assert raw.columns == ["id", "tipo"]
+    with pytest.raises(ValueError, match="nope"):
+        mapped_scan(spark, f"{scratch}/t.parquet", TableSpec("t", {"id": "id", "x": "nope"}))
+    coded = raw.withColumn("tipo", recode_enum(F.col("tipo"), {"fisica": "PF", "pf": "PF", "juridica": "PJ", "pj": "PJ"}))
+    checked = apply_row_rules(coded, [lambda d: d.withColumn("id", F.col("id") * 10)], [Rule("invalid_tipo", F.col("tipo").isNull())])
+    got = {r.id: (r.tipo, r.accepted, r.violations) for r in checked.collect()}
+    assert got == {10: ("PF", True, []), 20: ("PJ", True, []), 30: (None, False, ["pre-filter:invalid_tipo"])}

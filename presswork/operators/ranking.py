@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswork.session import work_dir
+
 
 def top_k(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based rank."""
@@ -30,9 +32,13 @@ def with_position(df: DataFrame, order: list[Column], pos_col: str = "position")
     """Every row with its 1-based place in ``order`` (which must be total).
 
     The sort is range-partitioned across tasks; the per-partition row counts
-    (one small row per partition) give each partition's starting offset.
+    (one small row per partition) give each partition's starting offset. The
+    sorted rows with their row ids are checkpointed to the session's shared
+    checkpoint folder, so the sort runs once and the counts and the rows read
+    the same ids, also after a lost executor.
     """
-    ided = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    work_dir(df.sparkSession)
+    ided = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ided = ided.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

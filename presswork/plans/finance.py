@@ -19,6 +19,7 @@ from presswork.functions.keys import legacy_key
 from presswork.operators.filters import count_by
 from presswork.operators.periods import Period, year
 from presswork.operators.reshape import TextRule, at_most_one, first_matching_rule, repair_exclusive
+from presswork.operators.totals import with_totals
 from presswork.plans.migrate import Migration
 from presswork.session import work_dir
 from presswork.sources.sinks import snapshot_tag
@@ -213,13 +214,12 @@ def expense_shares_of(m: Migration, period: Period = year(2025), n: int = 5) ->
     inp = F.col("mes").isNotNull() & (F.col("mes") >= F.lit(period.start)) & (F.col("mes") < F.lit(period.end))
     per = d.where((F.col("direcao") == "Saída") & inp).groupBy("categoria_nome").agg(F.sum("valor").alias("total"))
     w = Window.orderBy(F.col("total").desc(), F.col("categoria_nome").asc())
-    ranked = per.withColumn("_r", F.row_number().over(w)).withColumn(
-        "_all", F.sum("total").over(Window.partitionBy(F.lit(1)))
-    )
+    ranked = per.withColumn("_r", F.row_number().over(w))
     ranked = ranked.withColumn("rank", F.when(F.col("_r") <= n, F.col("_r")).otherwise(n + 1).cast("int"))
     ranked = ranked.withColumn("categoria_nome", F.when(F.col("rank") <= n, F.col("categoria_nome")).otherwise("OUTROS"))
-    g = ranked.groupBy("rank", "categoria_nome").agg(F.sum("total").cast(MONEY).alias("total"), F.first("_all").alias("_all"))
-    return g.select("rank", "categoria_nome", "total", (F.col("total").cast("double") / F.col("_all").cast("double") * 100).alias("pct"))
+    g = ranked.groupBy("rank", "categoria_nome").agg(F.sum("total").cast(MONEY).alias("total"))
+    g = with_totals(g, per.agg(F.sum("total").cast("double").alias("_all")))
+    return g.select("rank", "categoria_nome", "total", (F.col("total").cast("double") / F.col("_all") * 100).alias("pct"))
 
 
 def payroll_by_employee(spark: SparkSession, root: str, period: Period = year(2025)) -> DataFrame:

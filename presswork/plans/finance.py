@@ -353,3 +353,8 @@ def ledger_counts_by_type_status(spark: SparkSession, root: str) -> DataFrame:
         "tipo", direction(F.col("tipo")).alias("direcao"), "status", F.col("count").alias("lancamentos"), "total",
         F.round(F.col("total") / F.col("count"), 2).cast(MONEY).alias("media"),
     )
+
+
+def ledger_dashboard_v1(spark: SparkSession, root: str) -> DataFrame:
+    """The first ledger view: an entry is realised once it has a payment date."""
+    return ledger_dashboard_v2(spark, root, version=1)

@@ -327,8 +327,15 @@ def customer_order_lookup(spark: SparkSession, root: str, erp_id: int = 1) -> Da
     return out.select("position", "id", "total", "created_at", "devolucao_completa")
 
 
+def order_dashboard_v1(spark: SparkSession, root: str) -> DataFrame:
+    """The first order view: raw line statuses, earliest production date as the
+    due date, only delivered or finished orders closed, days late counted for
+    every order past its due date."""
+    return order_dashboard_v2(spark, root, version=1)
+
+
 __all__ = [
-    "item_rollup", "order_dashboard", "order_dashboard_v2", "customer_names", "current_order_status",
+    "item_rollup", "order_dashboard", "order_dashboard_v1", "order_dashboard_v2", "customer_names", "current_order_status",
     "orders_by_current_status", "overdue_orders", "order_stage_funnel", "order_worklist", "orders_due_soon",
     "order_kpi_counts", "order_deliveries", "customer_order_lookup",
 ]

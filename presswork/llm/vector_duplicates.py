@@ -86,11 +86,13 @@ def _hash_batches(hashes: int):
 
 
 def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest bucket key that rows of a and b have in common."""
+    """The smallest bucket key that rows of a and b (row x table x probe) have in common."""
     shared = np.full(len(a), np.iinfo(np.int64).max)
-    for k in range(a.shape[1]):
-        hit = (b == a[:, k : k + 1]).any(axis=1)
-        shared[hit] = np.minimum(shared[hit], a[hit, k])
+    for table in range(a.shape[1]):
+        for probe in range(a.shape[2]):
+            key = a[:, table, probe]
+            hit = (b[:, table] == key[:, None]).any(axis=1) & (key < shared)
+            shared[hit] = key[hit]
     return shared
 
 
@@ -99,7 +101,8 @@ def _compare(cosine: float):
         table = table.sort_by([("bucket", "ascending"), ("row_tile", "ascending"), ("col_tile", "ascending"), ("tile", "ascending")])
         col = lambda name: np.asarray(table.column(name).combine_chunks())
         bucket, rows, cols, tile, rep, copies = map(col, ("bucket", "row_tile", "col_tile", "tile", "rep", "copies"))
-        buckets = np.asarray(table.column("buckets").combine_chunks().flatten()).reshape(len(rep), -1)
+        buckets = np.asarray(table.column("buckets").combine_chunks().flatten())
+        buckets = buckets.reshape(len(rep), TABLES, len(buckets) // max(1, len(rep) * TABLES))
         vectors = table.column("embedding").combine_chunks()
         starts = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (rows[1:] != rows[:-1]) | (cols[1:] != cols[:-1])]) if len(rep) else []
         out: list[list[np.ndarray]] = [[], [], []]

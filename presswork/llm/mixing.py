@@ -76,10 +76,14 @@ def pareto_copies(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return placed.withColumn("copies", copies).drop("_whole", "_odd", "_rank", "_piece", "_source", "_at", "_start", "_upto")
 
 
-def _draws(docs: DataFrame, seed: int) -> DataFrame:
+def _draw(seed: int) -> Column:
+    """A number between 0 and 1 for each document, from its id and text."""
     steps = 1 << 52
-    draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(steps)) + 0.5) / F.lit(float(steps))
-    return docs.select("doc_id", "source", word_count("text").alias("size"), draw.alias("draw"))
+    return (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(steps)) + 0.5) / F.lit(float(steps))
+
+
+def _draws(docs: DataFrame, seed: int) -> DataFrame:
+    return docs.select("doc_id", "source", word_count("text").alias("size"), _draw(seed).alias("draw"))
 
 
 def _mixed(docs: DataFrame, seed: int) -> DataFrame:
@@ -91,3 +95,10 @@ def mix_documents(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
     """The words that a mix takes from every document of the corpus folder ``root``."""
     mixed = _mixed(spark.read.parquet(f"{root}/documents.parquet"), seed)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def mixed(docs: DataFrame, seed: int = 1) -> DataFrame:
+    """The mix itself: every document as often as it is taken, all columns unchanged."""
+    keys = _mixed(docs, seed).where("copies > 0").groupBy("draw").agg(F.max("copies").alias("_copies"))
+    taken = docs.withColumn("_draw", _draw(seed)).join(keys, F.col("_draw") == F.col("draw"))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)

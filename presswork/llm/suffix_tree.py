@@ -216,7 +216,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     found = [x.tobytes() for x in np.split(total[inverse], np.cumsum([len(w) for w in words])[:-1])]
     first = np.arange(len(words)) == 0
     cols = {"block": asked.column("block"), "bucket": asked.column("bucket"), "found": pa.array(found, pa.binary())}
-    spelled = (10.0 ** log_p[at][total > 0]).sum()
+    spelled = float((10.0 ** log_p[at][total > 0].astype(float)).sum())
     return pa.table(cols | {"n": pa.array(first * total.sum()), "v": pa.array(first * (total > 0).sum()), "p": pa.array(first * spelled)})
 
 

@@ -14,6 +14,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from presswork.llm.storage import new_folder, stored
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 FILE_IDS = 4 << 20  # a file is closed once it holds this many ids
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
 
 # The last four bytes of a seekable file. Spark's text writer ends every row
 # with a separator of the caller's choice; this one completes the file.
@@ -107,6 +108,12 @@ class WordEncoder:
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that all tasks of a worker process share, with the words it knows."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, file_ids: int = FILE_IDS) -> None:
     """Encode the texts of (doc_id, text) and write them to ``path`` in ascending order of id.
 
@@ -116,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, file_ids:
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, n = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, n = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
         for batch in batches:
             for at in range(0, len(batch), 64):

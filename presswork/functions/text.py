@@ -20,7 +20,7 @@ from presswork.functions.convert import WHITESPACE, clean_string
 MOJIBAKE_HINT = r"(?s)[ÃÂâ].|\uFFFD"
 
 # Text made only of characters that have a latin1 byte.
-LATIN1_ONLY = r"^[\x00-\xff]*$"
+LATIN1_ONLY = r"^[\x00-\xff]*\z"
 
 # E-mail addresses inside names.
 EMAIL_PATTERN = r"(?U)\b[A-Za-z0-9._%+\-]+@[A-Za-z0-9.\-]+\.[A-Za-z]{2,}\b"
@@ -97,7 +97,7 @@ def clean_text(c: Column | str, name_like: bool = False) -> Column:
     s = repair_mojibake(s)
     s = html_unescape(s)
     s = F.regexp_replace(s, r"\\+'", "'")
-    s = F.regexp_replace(s, r'\\"', '"')
+    s = F.regexp_replace(s, r'\\+"', '"')
     s = F.regexp_replace(s, r"[\x00-\x1f\x7f]", " ")
     s = F.regexp_replace(s, r"\*{3,}", " ")
     if name_like:

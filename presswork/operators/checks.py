@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.operators.periods import moment
+
 
 def check_row(check: str, observed: Column, threshold: Column, passed: Column) -> Column:
     """One check result; a check that cannot be evaluated (NULL) fails."""
@@ -29,7 +31,7 @@ def row_count_check(rows: Column, min_rows: int = 1) -> Column:
 def freshness_check(newest: Column, as_of: dt.datetime, max_hours: float = 72) -> Column:
     """The newest timestamp is at most ``max_hours`` old at ``as_of``; the age
     is reported as observed (negative when the newest value lies ahead)."""
-    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(newest.cast("timestamp"))) / 3.6e9
+    age = (F.unix_micros(moment(as_of).cast("timestamp")) - F.unix_micros(newest.cast("timestamp"))) / 3.6e9
     return check_row("freshness", age, F.lit(float(max_hours)), age <= F.lit(float(max_hours)))
 
 

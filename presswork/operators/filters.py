@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.operators.periods import moment
+
 # Filter operators of filter_rows.
 FILTER_OPS = ("eq", "neq", "gt", "lt", "is", "ilike")
 
@@ -53,12 +55,16 @@ def filter_rows(
         cond = cond & filter_predicate(col, op, value)
     if date_col is not None:
         if start is not None:
-            cond = cond & (F.col(date_col) >= F.lit(start))
+            cond = cond & (F.col(date_col) >= _bound(start))
         if end is not None:
-            cond = cond & (F.col(date_col) < F.lit(end))
+            cond = cond & (F.col(date_col) < _bound(end))
     return df.where(cond)
 
 
+def _bound(value) -> Column:
+    return moment(value) if isinstance(value, dt.date) else F.lit(value)
+
+
 def lookup_rows(df: DataFrame, key: str, value) -> DataFrame:
     """Rows whose ``key`` equals ``value``: a point lookup pushed to the scan."""
     return df.where(F.col(key) == F.lit(value))

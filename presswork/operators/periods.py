@@ -11,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def moment(at: dt.date | dt.datetime) -> Column:
+    """A point in time without zone, the same whatever zone the Python process runs in."""
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Period:
     name: str
@@ -20,9 +25,9 @@ class Period:
     def contains(self, ts: Column) -> Column:
         cond = F.lit(True)
         if self.start is not None:
-            cond = cond & (ts >= F.lit(dt.datetime.combine(self.start, dt.time())).cast("timestamp_ntz"))
+            cond = cond & (ts >= moment(self.start))
         if self.end is not None:
-            cond = cond & (ts < F.lit(dt.datetime.combine(self.end, dt.time())).cast("timestamp_ntz"))
+            cond = cond & (ts < moment(self.end))
         return F.coalesce(cond, F.lit(False))
 
 

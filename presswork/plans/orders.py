@@ -19,6 +19,7 @@ from presswork.operators.filters import labelled_counts, lookup_rows
 from presswork.operators.ranking import top_k, with_position
 from presswork.plans.migrate import Migration
 
+from presswork.operators.periods import moment
 AS_OF = dt.datetime(2026, 4, 5, 12, 0, 0)
 DATE_FLOOR = dt.datetime(2010, 1, 1)
 OLD_DATE_FLOOR = dt.datetime(1900, 1, 1)
@@ -70,7 +71,7 @@ def labelled_lines(m: Migration) -> DataFrame:
 def item_rollup_of(m: Migration, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
     """Per order with lines: count, value, first production, last delivery, statuses."""
     lines = labelled_lines(m)
-    fl = F.lit(floor).cast("timestamp_ntz")
+    fl = moment(floor)
     value = F.col("valor") * F.coalesce(F.col("qtde"), F.lit(1).cast("decimal(18,4)"))
     labels = F.array_sort(F.collect_set("label"))
     return lines.groupBy("pedido_id").agg(
@@ -127,7 +128,7 @@ def order_dashboard_of(m: Migration, as_of: dt.datetime = AS_OF, floor: dt.datet
     names = person_company_names(m).select("cliente_id", "_person", "_company")
     j = orders.join(roll, "pedido_id", "left").join(names, "cliente_id", "left")
     due = F.coalesce(F.col("ultima_entrega"), F.col("primeira_producao"))
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = moment(as_of)
     late = (
         F.col("statuses").isNotNull()
         & due.isNotNull()
@@ -176,7 +177,7 @@ def order_dashboard_v2(spark: SparkSession, root: str, as_of: dt.datetime = AS_O
         raise ValueError(f"unknown dashboard version {version}")
     m = Migration.of(spark, root)
     orders = m.orders.select(F.col("id").alias("pedido_id"))
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = moment(as_of)
     if version == 2:
         roll = item_rollup_of(m, OLD_DATE_FLOOR)
         due = F.coalesce(F.col("ultima_entrega"), F.col("primeira_producao"))

@@ -26,6 +26,7 @@ from presswork.session import work_dir
 from presswork.sources.sinks import append_error_events
 from presswork.sources.tables import RAW_TABLES, Snapshot
 
+from presswork.operators.periods import moment
 MONEY = "decimal(38,2)"
 
 
@@ -126,7 +127,7 @@ def classify_errors(errors: DataFrame, max_len: int = 320) -> DataFrame:
     """
     name = F.regexp_extract(F.col("message"), r'constraint "([^"]*)"', 1)
     has = F.col("message").rlike(r'constraint "[^"]*"')
-    flat = F.trim(F.regexp_replace(F.col("message"), r"[\r\n]+|\s+", " "))
+    flat = F.trim(F.regexp_replace(F.col("message"), r"\s+", " "))
     return errors.select(
         "table_name", "legacy_id", F.when(has, name).alias("probable_constraint"), F.substring(flat, 1, max_len).alias("message")
     )
@@ -269,7 +270,7 @@ def verify_load(
             ts = to_timestamp_strict(F.col(time_col)) if dict(df.dtypes)[time_col] == "string" else F.col(time_col).cast("timestamp_ntz")
             k = df.agg(
                 F.count(F.lit(1)).alias("n"), F.max(ts).alias("newest"),
-                F.count_if(ts > F.lit(cutoff).cast("timestamp_ntz")).alias("after"),
+                F.count_if(ts > moment(cutoff)).alias("after"),
             )
             checks = [
                 row_count_check(F.col("n"), min_rows),

@@ -1,34 +1,60 @@
 """SQL dump ingest: INSERT statements of a dump turned into raw rows.
 
 The dump text is read with Spark's text source split on statement ends
-(``;`` + newline), so each statement is one record and statements are read in
-parallel from splittable files. Tuples and values are cut out with possessive
+(``;`` + newline), in parallel from splittable files. Where such an end lies
+inside a quoted value, the pieces are put together again. Tuples and values are cut out with possessive
 regular expressions that honour quoted strings, so commas, parentheses,
 quotes and newlines inside values, and very long values, stay intact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.operators.totals import side_by_side
 
 STATEMENT_END = ";\n"
 
+# Comments before a statement.
+COMMENTS = r"^(?:\s*+(?:(?:--|#)[^\n]*+(?:\n|\z)|/\*(?s:.*?)\*/;?))*+"
+
 # One parenthesised VALUES tuple: quoted strings (with backslash escapes) or other text.
 TUPLE_PATTERN = r"\((?:'(?:[^'\\]++|\\.)*+'|[^'()]++)*+\)"
 
 # One value inside a tuple: a quoted string or a bare token.
-VALUE_PATTERN = r"'(?:[^'\\]++|\\.)*+'|[^,']++"
+VALUE_PATTERN = r"\s*+'(?:[^'\\]++|\\.)*+'\s*+|[^,']++"
 
 # Backslash escapes of MySQL dumps that stand for control characters.
 CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "0": "\x00", "Z": "\x1a", "b": "\b"}
 
 
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
-    """One row per statement of the dump file(s) at ``path``, as column ``value``."""
-    return spark.read.option("lineSep", STATEMENT_END).text(path)
+    """One row per statement of the dump file(s) at ``path``, as column ``value``.
+
+    A piece of the file belongs to the statement before it when the quotes up
+    to it are odd in number. They are counted for each block of a file and
+    added up over its blocks, so no task reads a whole file.
+    """
+    read = spark.read.option("lineSep", STATEMENT_END).text(path)
+    where = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+    plain = F.regexp_replace(F.regexp_replace("value", r"(?s)\\.", ""), COMMENTS, "")
+    quotes = F.length(plain) - F.length(F.translate(plain, "'", ""))
+    pieces = read.select("value", *where, F.monotonically_increasing_id().alias("piece"), (quotes % 2).alias("odd"))
+    blocks = pieces.groupBy("file", "block").agg(F.sum("odd").alias("sum"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    open_at = blocks.select("file", "block", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("open"))
+    inside = Window.partitionBy("file", "block").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    known = pieces.withColumn("so_far", F.coalesce(F.sum("odd").over(inside), F.lit(0))).join(open_at, ["file", "block"])
+    known = known.withColumn("starts", ((F.col("open") + F.col("so_far")) % 2 == 0).cast("int"))
+    own = Window.partitionBy("file", "block").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
+    counts = known.groupBy("file", "block").agg(F.sum("starts").alias("sum"))
+    first = counts.select("file", "block", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("first"))
+    numbered = known.withColumn("own", F.sum("starts").over(own)).join(first, ["file", "block"])
+    whole = numbered.groupBy("file", (F.col("first") + F.col("own")).alias("statement")).agg(
+        F.array_sort(F.collect_list(F.struct("block", "piece", "value"))).alias("parts")
+    )
+    return whole.select(F.array_join(F.col("parts.value"), STATEMENT_END).alias("value"))
 
 
 def _unescape(s: Column) -> Column:
@@ -46,7 +72,7 @@ def _value(token: Column) -> Column:
 
 
 def insert_header(table: str) -> str:
-    return rf"^\s*INSERT\s+INTO\s+`?{table}`?\s*(\(([^)]*)\))?\s*VALUES\s*"
+    return COMMENTS + rf"\s*INSERT\s+INTO\s+`?{table}`?\s*(\(([^)]*)\))?\s*VALUES\s*"
 
 
 def parse_inserts(statements: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -89,8 +115,8 @@ def audit_statements(statements: DataFrame, byte_size: DataFrame, min_bytes: int
     """Size, CREATE TABLE and INSERT counts and invalid UTF-8 statements of a dump."""
     v = F.col("value")
     k = statements.agg(
-        F.count_if(v.rlike(r"(?is)^\s*CREATE\s+TABLE")).alias("create_tables"),
-        F.count_if(v.rlike(r"(?is)^\s*INSERT\s+INTO")).alias("inserts"),
+        F.count_if(v.rlike(f"(?is){COMMENTS}" + r"\s*CREATE\s+TABLE")).alias("create_tables"),
+        F.count_if(v.rlike(f"(?is){COMMENTS}" + r"\s*INSERT\s+INTO")).alias("inserts"),
         F.count_if(~F.is_valid_utf8(v)).alias("invalid_utf8"),
     )
     j = side_by_side(byte_size, k)

@@ -1,16 +1,18 @@
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from presswork.functions.text import clean_text, repair_mojibake
 from presswork.operators.constraints import Rule, enforce, split
 from presswork.operators.dedupe import dedupe_by_nulling, dedupe_by_suffix
-from presswork.operators.periods import named_period
+from presswork.operators.periods import named_period, year
 from presswork.operators.ranking import page, top_k, with_position
 from presswork.operators.relations import drop_orphans, mark_existing, orphans
 from presswork.operators.reshape import TextRule, at_most_one, explode_id_list, first_matching_rule, repair_exclusive
-from presswork.sources.dump import parse_inserts
+from presswork.sources.dump import dump_ingest, parse_inserts
 from presswork.sources.sinks import upsert, upsert_table
 from presswork.sources.snapshots import snapshot_scan
 
@@ -136,3 +138,32 @@ def test_dump_values_round_trip(spark):
     st = spark.createDataFrame([("CREATE TABLE `t` (`id` bigint, `s` text);",), (stmt,)], "value string")
     out = sorted(parse_inserts(st, "t", ["id", "s"]).collect(), key=lambda r: int(r.id))
     assert [(int(r.id), r.s) for r in out] == vals
+
+
+def test_dump_file_keeps_values_that_look_like_statement_ends(spark, scratch):
+    # An invented dump.
+    with open(f"{scratch}/dump.sql", "w", encoding="utf-8") as f:
+        f.write(
+            "-- it's a dump\nCREATE TABLE t (a int, b text);\n-- rows\n"
+            "INSERT INTO t VALUES (1, 'semi;\n inside'), (2,'q\\'s, (x)'),(3, NULL);\nINSERT INTO `t` VALUES (4,'d;\ne;\nf');\n"
+        )
+    got = {tuple(r) for r in dump_ingest(spark, f"{scratch}/dump.sql", "t", ["a", "b"]).collect()}
+    assert got == {("1", "semi;\n inside"), ("2", "q's, (x)"), ("3", None), ("4", "d;\ne;\nf")}
+
+
+def test_period_bounds_ignore_the_local_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/Sao_Paulo")
+    time.tzset()
+    try:
+        first = spark.sql("select timestamp_ntz'2025-01-01 01:00:00' as at").select(year(2025).contains(F.col("at")).alias("y")).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert first.y
+
+
+def test_text_rules_on_rare_characters(spark):
+    values = [("a \\\\\"b\\\\\" c",), ("SÃ£o\u2028",)]
+    df = spark.createDataFrame(values, "s string")
+    cleaned, repaired = (r for r in df.select(clean_text("s").alias("c"), repair_mojibake(F.col("s")).alias("r")).collect())
+    assert cleaned.c == 'a "b" c' and repaired.r == "SÃ£o\u2028"

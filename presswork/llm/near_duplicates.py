@@ -326,6 +326,9 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document of the smallest id of each group, all columns unchanged."""
+    """The document of the smallest id of each group, all columns unchanged.
+
+    Rows without id cannot be told apart and are left out.
+    """
     kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)

@@ -1,4 +1,8 @@
-"""Brazilian display formats for reports."""
+"""Brazilian display formats for reports.
+
+Every number is rounded half up once, to the digits shown; its sign follows
+the rounded value. ``plus`` also marks zero and positive values, for changes.
+"""
 
 from __future__ import annotations
 
@@ -6,29 +10,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def brl(c: Column, missing: str = "N/D") -> Column:
-    """'R$ 1.234,56' money text; negatives start with '-R$ '; NULL gives ``missing``.
+def _number_text(c: Column, digits: int, before: str, after: str, missing: str, plus: bool) -> Column:
+    r = F.round(c, digits)
+    sign = F.when(r < 0, F.lit("-")).otherwise(F.lit("+" if plus else ""))
+    grouped = F.translate(F.format_number(F.abs(r), digits), ",.", ".,")
+    return F.coalesce(F.concat(sign, F.lit(before), grouped, F.lit(after)), F.lit(missing))
+
 
-    Rounds half up to two places first, then groups the integer part in threes.
-    """
-    r = F.round(c.cast("decimal(38,6)"), 2)
-    body = F.translate(F.format_number(F.abs(r), 2), ",.", ".,")
-    return F.when(r.isNull(), F.lit(missing)).when(r < 0, F.concat(F.lit("-R$ "), body)).otherwise(
-        F.concat(F.lit("R$ "), body)
-    )
+def brl(c: Column, missing: str = "N/D", plus: bool = False) -> Column:
+    """'R$ 1.234,56' money text; negatives start with '-R$ '; NULL gives ``missing``."""
+    return _number_text(c, 2, "R$ ", "", missing, plus)
 
 
-def pct_text(c: Column, digits: int = 1, missing: str = "N/D") -> Column:
+def pct_text(c: Column, digits: int = 1, missing: str = "N/D", plus: bool = False) -> Column:
     """'12,3%' percent text; NULL gives ``missing``."""
-    r = F.round(c.cast("double"), digits)
-    return F.when(r.isNull(), F.lit(missing)).otherwise(
-        F.concat(F.translate(F.format_number(r, digits), ",.", ".,"), F.lit("%"))
-    )
+    return _number_text(c, digits, "", "%", missing, plus)
 
 
-def count_text(c: Column) -> Column:
-    """'1.234' count text."""
-    return F.translate(F.format_number(c.cast("long"), 0), ",", ".")
+def count_text(c: Column, missing: str = "N/D", plus: bool = False) -> Column:
+    """'1.234' count text; NULL gives ``missing``."""
+    return _number_text(c, 0, "", "", missing, plus)
 
 
 def month_text(c: Column) -> Column:

@@ -80,13 +80,11 @@ def link_self_references(df: DataFrame, ref_col: str, key_table: str, out: str,
     """Keep a self-reference only when the referenced row is itself in ``df``.
 
     ``df`` holds the accepted rows; the referenced legacy id is checked against
-    their legacy ids. No second write or update pass is needed.
+    their legacy ids. No second write or update pass is needed, and rows
+    without a reference are scattered over all tasks.
     """
-    loaded = df.select(F.col(id_col).alias("_self_pk")).distinct().withColumn("_self_hit", F.lit(True))
-    out_df = df.join(loaded, F.col(ref_col) == F.col("_self_pk"), "left")
-    return out_df.withColumn(
-        out, legacy_key(key_table, F.when(F.col("_self_hit"), F.col(ref_col)))
-    ).drop("_self_pk", "_self_hit")
+    marked = mark_existing(df, ref_col, df.select(F.col(id_col).alias("id")), "_self_hit")
+    return marked.withColumn(out, legacy_key(key_table, F.when(F.col("_self_hit"), F.col(ref_col)))).drop("_self_hit")
 
 
 def resolve_lookup(

@@ -9,20 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.functions.convert import join_name
 from presswork.functions.formatting import brl, month_text
 from presswork.functions.keys import legacy_key
-from presswork.operators.filters import count_by
+from presswork.operators.filters import count_by, filter_rows
 from presswork.operators.periods import Period, year
 from presswork.operators.reshape import TextRule, at_most_one, first_matching_rule, repair_exclusive
 from presswork.operators.totals import with_totals
 from presswork.plans.migrate import Migration
 from presswork.session import work_dir
-from presswork.sources.sinks import snapshot_tag
+from presswork.sources.sinks import RunFolder, snapshot_tag
 from presswork.sources.tables import Snapshot
 
 AS_OF_DATE = dt.date(2026, 4, 5)
@@ -246,11 +245,55 @@ def payments_by_method(spark: SparkSession, root: str) -> DataFrame:
 
 def effective_payments(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed payments that are real receipts: no refunds, non-cash methods or child instalments."""
-    p = Migration.of(spark, root).payments
+    return effective_payments_of(Migration.of(spark, root))
+
+
+def effective_payments_of(m: Migration) -> DataFrame:
+    p = m.payments
     keep = (F.col("status") == 1) & ~F.col("forma").isin(REFUND_METHOD, *NON_CASH_METHODS) & F.col("original_id").isNull()
     return p.where(keep).select("id", "cliente_id", "pedido_id", "forma", "valor", "created_at")
 
 
+def order_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with the money received for it and what is still owed.
+
+    Receipts without an order, or for one that is no sale, are summed in one
+    more row without order, so the receipts add up. They are grouped per order
+    first, so the join sees one row per order on each side.
+    """
+    m = Migration.of(spark, root)
+    out = RunFolder(spark, f"{work_dir(spark)}/reports/{snapshot_tag(root)}")
+    sales = m.sales.select(F.col("id").alias("pedido_id"), "cliente_id", "total")
+    received = out.stage("receipts_per_order", effective_payments_of(m).groupBy("pedido_id").agg(
+        F.count(F.lit(1)).alias("recebimentos"), F.sum("valor").cast(MONEY).alias("recebido")
+    ))
+    paid = F.coalesce("recebido", F.lit(0)).cast(MONEY)
+    per_sale = sales.join(received, "pedido_id", "left").select(
+        "pedido_id", "cliente_id", "total", F.coalesce("recebimentos", F.lit(0)).cast("bigint").alias("recebimentos"),
+        paid.alias("recebido"), (F.col("total") - paid).cast(MONEY).alias("saldo"),
+    )
+    rest = received.join(sales.select("pedido_id"), "pedido_id", "left_anti").agg(
+        F.sum("recebimentos").alias("recebimentos"), F.sum("recebido").cast(MONEY).alias("recebido")
+    ).where(F.col("recebimentos") > 0)
+    return per_sale.unionByName(rest, allowMissingColumns=True)
+
+
+# Uncategorised expenses of 2024 and 2025 that need a look: not late, mid-sized, without cost centre.
+UNCATEGORISED_EXPENSES = (
+    ("direcao", "eq", "Saída"), ("situacao", "neq", "ATRASADO"), ("valor", "gt", 100), ("valor", "lt", 5000),
+    ("categoria_nome", "ilike", "sem cat"), ("centro_custo_nome", "is", None),
+)
+
+
+def ledger_search(
+    spark: SparkSession, root: str, filters=UNCATEGORISED_EXPENSES,
+    start: dt.date | None = dt.date(2024, 1, 1), end: dt.date | None = dt.date(2026, 1, 1),
+) -> DataFrame:
+    """All ledger view rows that meet every filter, with their due month in ``[start, end)``."""
+    rows = filter_rows(ledger_dashboard(spark, root), list(filters), "mes", start, end)
+    return rows.select("id", "direcao", "mes", "valor", "categoria_nome", "centro_custo_nome", "situacao")
+
+
 def format_pnl_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly P&L with display text for the month and the amounts."""
     p = monthly_pnl(spark, root)
@@ -280,30 +323,22 @@ def _merge_map(merges: dict[str, tuple[str, ...]]) -> Column:
 
 
 def category_table(spark: SparkSession, root: str, merges=CATEGORY_MERGES) -> DataFrame:
-    """The ledger category table of the snapshot's loads, after the merge step.
+    """The ledger category table after the merge step, written to a new load run.
 
-    The table lives in the snapshot's load folder. On first use it is seeded
-    with the existing categories (which all stay); then every merge target
-    title that no category has yet is appended once, under a key derived from
-    its title, so a rerun appends nothing.
+    It holds every category of the snapshot as it is now, and each merge
+    target title that no category has, created once under a key derived from
+    its title: a rerun gives the same table.
     """
-    path = f"{work_dir(spark)}/loads/{snapshot_tag(root)}/ledger_categories"
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        old = Snapshot(spark, root).lookup("categoria_financeira").select(
-            legacy_key("lookups", F.col("id")).alias("id"), F.col("id").alias("erp_id"), "titulo",
-            F.lit(False).alias("created"),
-        )
-        old.write.mode("append").parquet(path)
-        current = spark.read.parquet(path)
+    current = Snapshot(spark, root).lookup("categoria_financeira").select(
+        legacy_key("lookups", F.col("id")).alias("id"), F.col("id").alias("erp_id"), "titulo", F.lit(False).alias("created")
+    )
     targets = spark.createDataFrame([(t,) for t in merges], "titulo string")
     missing = targets.join(current.select("titulo"), "titulo", "left_anti").select(
         legacy_key("lookups", F.concat(F.lit("categoria_financeira:"), F.col("titulo"))).alias("id"),
         F.lit(None).cast("bigint").alias("erp_id"), "titulo", F.lit(True).alias("created"),
     )
-    missing.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    folder = RunFolder(spark, f"{work_dir(spark)}/loads/{snapshot_tag(root)}")
+    return folder.write("ledger_categories", current.unionByName(missing))
 
 
 def consolidate_ledger_categories(spark: SparkSession, root: str, merges=CATEGORY_MERGES) -> DataFrame:

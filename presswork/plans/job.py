@@ -26,27 +26,30 @@ RUN_SCHEMA = "id string, started_at timestamp, finished_at timestamp, status str
 def target_tables(m: Migration) -> dict[str, tuple[DataFrame, DataFrame | None]]:
     """Target tables in foreign-key order, each with its quarantine rows (if any)."""
     return {
+        "dimensions": (m.dimensions, m.dimension_rejects),
         "customers": (m.customers, m.customer_rejects),
         "customer_subtypes": (m.subtypes, None),
         "product_categories": (m.categories.drop("_pai"), None),
-        "addresses": (m.addresses, None),
-        "coupons": (m.coupons.drop("_raw_id", "produtos"), None),
+        "addresses": (m.addresses, m.address_rejects),
+        "coupons": (m.coupons.drop("_raw_id", "produtos"), m.coupon_rejects),
         "coupon_products": (m.coupon_products, None),
         "orders": (m.orders, m.order_rejects),
         "ledger": (m.ledger, m.ledger_rejects),
         "order_lines": (m.lines, m.line_rejects),
         "payments": (m.payments, m.payment_rejects),
-        "shipments": (m.shipments, None),
-        "status_history": (m.history.drop("_raw_id"), None),
+        "shipments": (m.shipments, m.shipment_rejects),
+        "status_history": (m.history.drop("_raw_id"), m.history_rejects),
     }
 
 
 # Frames that several target tables derive from, staged once per run.
 SHARED_FRAMES = (
     "customers_staged", "customers_full", "orders_staged", "lines_staged", "payments_staged",
-    "ledger_staged", "shipments_marked",
+    "ledger_staged", "shipments_marked", "dimensions_staged",
 )
 
+REPORT_SCHEMA = "run_id string, table_name string, accepted bigint, rejected bigint, path string, run_status string"
+
 
 def stage_shared_frames(m: Migration, folder: RunFolder) -> None:
     """Write the shared intermediate frames once; every table then reads them."""
@@ -61,23 +64,31 @@ def record_run(spark: SparkSession, runs_path: str, run_id: str, started: dt.dat
 
 
 def migrate_snapshot_job(spark: SparkSession, raw_root: str, out_root: str, run_id: str | None = None,
-                         only: list[str] | None = None) -> DataFrame:
-    """Run the whole load of ``raw_root`` into ``out_root``; returns one row per table."""
+                         only: list[str] | None = None, stop_early: bool = True) -> DataFrame:
+    """Run the whole load of ``raw_root`` into ``out_root``; returns one row per table.
+
+    ``rejected`` counts every raw row that was not loaded. When a precheck
+    fails nothing is loaded and the report is empty, unless ``stop_early`` is
+    off: then the tables are still written, for inspection, and never published.
+    """
     run = run_id or new_run_id()
     started = dt.datetime.now(dt.timezone.utc)
     runs_path = f"{out_root}/_runs"
     record_run(spark, runs_path, run, started, "running")
     try:
-        return _load_snapshot(spark, raw_root, out_root, run, started, runs_path, only)
+        return _load_snapshot(spark, raw_root, out_root, run, started, runs_path, only, stop_early)
     except Exception:
         record_run(spark, runs_path, run, started, "failed")
         raise
 
 
 def _load_snapshot(spark: SparkSession, raw_root: str, out_root: str, run: str, started: dt.datetime,
-                   runs_path: str, only: list[str] | None) -> DataFrame:
+                   runs_path: str, only: list[str] | None, stop_early: bool) -> DataFrame:
     m = Migration.of(spark, raw_root)
-    checks = precheck_customers(spark, raw_root).select("passed").first().passed and precheck_ledger(spark, raw_root).select("passed").first().passed
+    checks = all(check(spark, raw_root).first().passed for check in (precheck_customers, precheck_ledger))
+    if stop_early and not checks:
+        record_run(spark, runs_path, run, started, "failed")
+        return spark.createDataFrame([], REPORT_SCHEMA)
     stage_shared_frames(m, RunFolder(spark, f"{out_root}/_staging", run))
     report = []
     rejected_total = 0
@@ -95,6 +106,8 @@ def _load_snapshot(spark: SparkSession, raw_root: str, out_root: str, run: str,
             n_rej = q.count()
             error_log_sink(error_events(q, run, name), f"{out_root}/_error_log")
         rejected_total += n_rej
+        if name == "status_history":  # re-delivered copies are left out too, but are no errors
+            n_rej = m.snap.order_history.count() - n_acc
         report.append((name, n_acc, n_rej, path))
     status = "success" if checks and rejected_total == 0 else "failed"
     record_run(spark, runs_path, run, started, status, {t: a for t, a, _, _ in report})
@@ -102,15 +115,13 @@ def _load_snapshot(spark: SparkSession, raw_root: str, out_root: str, run: str,
         spark.createDataFrame([(run, t, p, a) for t, a, _, p in report], "run_id string, table_name string, path string, rows bigint") \
             .withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{out_root}/_published")
     return spark.createDataFrame(
-        [(run, t, a, r, p, status) for t, a, r, p in report],
-        "run_id string, table_name string, accepted bigint, rejected bigint, path string, run_status string",
-    )
+        [(run, t, a, r, p, status) for t, a, r, p in report], REPORT_SCHEMA)
 
 
 def migrate_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The nightly job over the snapshot folder ``root``, written under the session's shared work folder."""
-    out = f"{work_dir(spark)}/loads"
-    return migrate_snapshot_job(spark, root, out)
+    """The nightly job over the snapshot folder ``root``, written under the session's
+    shared work folder; every table is loaded, also after a failed precheck."""
+    return migrate_snapshot_job(spark, root, f"{work_dir(spark)}/loads", stop_early=False)
 
 
 def full_refresh_orders(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from presswork.functions.convert import (
     blank_to_null,
+    clean_string,
     first_digit_run,
     strip_ws,
-    to_bool,
     to_decimal,
     to_flag,
     to_int,
@@ -61,6 +61,11 @@ COUNTERPARTIES = ("funcionario", "vendedor", "fornecedor", "ponto_venda")
 ADDRESS_TEXT = ("cep", "logradouro", "numero", "bairro", "complemento", "cidade", "estado")
 
 
+def rejected_rows(raw: DataFrame, table: str, *rules: Rule) -> DataFrame:
+    """Quarantine rows of ``raw``: those without a usable id or breaking one of ``rules``."""
+    return quarantine(split(enforce(raw, [Rule("no_id", ~usable_id(F.col("id"))), *rules])).rejected, table)
+
+
 class Migration:
     """Migrations of every raw table of one snapshot.
 
@@ -193,8 +198,8 @@ class Migration:
         )
 
     @cached_property
-    def stored_addresses_count_source(self) -> DataFrame:
-        return self.snap.customer_addresses
+    def address_rejects(self) -> DataFrame:
+        return rejected_rows(self.snap.customer_addresses, "customer_addresses")
 
     # ------------------------------------------------------------------ orders
     @cached_property
@@ -426,7 +431,7 @@ class Migration:
             return (
                 F.when(typ == "BOOLEAN", raw_bool)
                 .when(typ.startswith("DECIMAL") | typ.isin("BIGINT", "INT", "DOUBLE", "FLOAT", "SMALLINT", "TINYINT"), num != 0)
-                .otherwise(to_bool(text(key)))
+                .when(text(key).isNotNull(), to_flag(text(key)))
             )
 
         success = F.when(has_sucesso, boolean("sucesso")).otherwise(boolean("status"))
@@ -443,6 +448,10 @@ class Migration:
             F.when(F.col("_obj").isNotNull(), F.substring(F.col("detalhes"), 1, 500)).alias("descricao"),
         )
 
+    @cached_property
+    def shipment_rejects(self) -> DataFrame:
+        return rejected_rows(self.shipments_marked, "shipment_events", Rule("missing_order", ~F.col("_has_order")))
+
     def shipment_counts(self) -> DataFrame:
         """Orphan events dropped and kept events whose details are not a JSON object."""
         m = self.shipments_marked
@@ -471,6 +480,41 @@ class Migration:
             F.col("id").alias("_raw_id"),
         )
 
+    @cached_property
+    def history_rejects(self) -> DataFrame:
+        return rejected_rows(self.snap.order_history, "order_history")
+
+    # ------------------------------------------------------------------ dimensions
+    @cached_property
+    def dimensions_staged(self) -> DataFrame:
+        raw = mark_existing(self.snap.lookups, "categoria", self.snap.ids("product_categories"), "_has_categoria")
+        typed = raw.withColumn("_titulo", clean_text("titulo", name_like=True))
+        return enforce(typed, [
+            Rule("no_id", ~usable_id(F.col("id"))),
+            Rule("missing_titulo", F.col("_titulo").isNull()),
+        ])
+
+    @cached_property
+    def dimensions(self) -> DataFrame:
+        """Statuses, staff, suppliers, cost centres, categories, accounts and
+        products: every row that loaded tables point to, under the key they
+        use (a status keeps its number)."""
+        key = legacy_key("lookups", F.col("id"))
+        return split(self.dimensions_staged).accepted.select(
+            F.col("kind").alias("tabela"),
+            F.when(F.col("kind") == "status", F.col("id").cast("string")).otherwise(key).alias("id"),
+            F.col("id").cast("bigint").alias("erp_id"),
+            F.col("_titulo").alias("titulo"),
+            clean_text("sobrenome", name_like=True).alias("sobrenome"),
+            clean_text("cargo").alias("cargo"),
+            clean_string("preco").alias("preco"),
+            legacy_key("product_categories", F.when(F.col("_has_categoria"), F.col("categoria"))).alias("categoria_id"),
+        )
+
+    @cached_property
+    def dimension_rejects(self) -> DataFrame:
+        return quarantine(split(self.dimensions_staged).rejected, "lookups")
+
     # ------------------------------------------------------------------ categories
     @cached_property
     def categories(self) -> DataFrame:
@@ -517,6 +561,10 @@ class Migration:
             F.col("produtos"),
         )
 
+    @cached_property
+    def coupon_rejects(self) -> DataFrame:
+        return rejected_rows(self.snap.coupon_codes, "coupon_codes")
+
     @cached_property
     def coupon_products(self) -> DataFrame:
         """Bridge rows: distinct (coupon, product) links to known products."""

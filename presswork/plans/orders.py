@@ -105,7 +105,14 @@ def fallback_name(key: Column) -> Column:
     return F.concat(F.lit("Cliente #"), F.substring(key, 1, 8))
 
 
-def customer_names_of(m: Migration) -> DataFrame:
+def customer_names_of(m: Migration, wanted: DataFrame | None = None) -> DataFrame:
+    """Names of all loaded customers, or only of those in ``wanted`` (column
+    ``cliente_id``), whose names alone are then cleaned."""
+    if wanted is not None:
+        keys = wanted.select(F.col("cliente_id").alias("_key"))
+        few = m.customers_split.accepted.withColumnRenamed("id", "_raw_id").join(keys, "_key", "left_semi")
+        m = Migration(m.snap)
+        m.materialize("customers_full", lambda name, df: few)
     c = m.customers.select(F.col("id").alias("cliente_id"), "tipo")
     j = c.join(person_company_names(m), "cliente_id", "left")
     view = F.coalesce(F.col("_person"), F.col("_company"), fallback_name(F.col("cliente_id")))

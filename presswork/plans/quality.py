@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from presswork.functions.convert import first_digit_run, strip_ws, to_money, to_timestamp_strict
 from presswork.operators.checks import count_changed, freshness_check, row_count_check, rows_after_check
 from presswork.operators.constraints import Rule, enforce, quarantine, split
+from presswork.operators.periods import moment
 from presswork.operators.ranking import page
 from presswork.operators.relations import mark_existing
 from presswork.operators.totals import side_by_side
@@ -26,7 +27,6 @@ from presswork.session import work_dir
 from presswork.sources.sinks import append_error_events
 from presswork.sources.tables import RAW_TABLES, Snapshot
 
-from presswork.operators.periods import moment
 MONEY = "decimal(38,2)"
 
 
@@ -115,7 +115,8 @@ def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_payments_page(spark: SparkSession, root: str, page_no: int = 2, size: int = 500) -> DataFrame:
     """One page of the latest rejected payments (highest id first)."""
-    e = enforce_constraints(spark, root).where(~F.col("accepted"))
+    e = enforced_payments(Snapshot(spark, root)).where(~F.col("accepted"))
+    e = e.select(F.col("id").cast("bigint"), "violations")
     p = page(e, [F.col("id").desc()], page_no, size)
     return p.select(F.col("position").cast("bigint"), "id", "violations")
 
@@ -162,7 +163,7 @@ def audit_orphans(spark: SparkSession, root: str, relationships=RELATIONSHIPS) -
     snap = Snapshot(spark, root)
     parts = []
     for child, fk, parent in relationships:
-        c = snap.table(child).select(fk)
+        c = snap.table(child).select("id", fk)  # the id scatters rows without a reference
         marked = mark_existing(c, fk, snap.table(parent).select("id"), "_hit")
         valid = F.col(fk).isNotNull() & (F.col(fk) != 0)
         parts.append(marked.agg(
@@ -285,11 +286,6 @@ def verify_load(
     return union_all(parts)
 
 
-def failed_checks(checks: DataFrame) -> DataFrame:
-    """The failed rows of a check report, all of them together."""
-    return checks.where(~F.col("passed"))
-
-
 def snapshot_status(spark: SparkSession, root: str) -> DataFrame:
     """Last successful run, last run of any status and whether a load is running.
 

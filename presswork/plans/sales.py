@@ -92,9 +92,19 @@ def sales_by_seller(spark: SparkSession, root: str, period: Period = PERIOD_2025
     return j.select("usuario_id", "nome", "pedidos", "faturamento", ticket(F.col("faturamento"), F.col("pedidos")).alias("ticket_medio"))
 
 
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue of every day with orders, returned orders included."""
+    days = Migration.of(spark, root).orders.groupBy(F.to_date("created_at").alias("dia"))
+    return days.agg(F.count(F.lit(1)).alias("pedidos"), revenue().alias("faturamento"))
+
+
 def sales_series(spark: SparkSession, root: str) -> DataFrame:
     """Monthly orders, revenue and ticket for every month with sales."""
-    s = Migration.of(spark, root).sales.withColumn("mes", F.trunc(F.col("created_at"), "month"))
+    return sales_series_of(Migration.of(spark, root))
+
+
+def sales_series_of(m: Migration) -> DataFrame:
+    s = m.sales.withColumn("mes", F.trunc(F.col("created_at"), "month"))
     g = s.groupBy("mes").agg(F.count(F.lit(1)).alias("pedidos"), revenue().alias("faturamento"))
     return g.select("mes", "pedidos", "faturamento", ticket(F.col("faturamento"), F.col("pedidos")).alias("ticket_medio"))
 
@@ -141,22 +151,25 @@ def revenue_decomposition_of(m: Migration, a: Period = year(2024), b: Period = y
     )
 
 
-def compare_periods(spark: SparkSession, root: str, periods: tuple[Period, ...] = tuple(year(y) for y in (2022, 2023, 2024, 2025))) -> DataFrame:
-    """One KPI row per period; the second of each pair carries the change.
+def period_totals(sales: DataFrame, periods: tuple[Period, ...]) -> DataFrame:
+    """One row with revenue ``f<i>``, orders ``n<i>`` and distinct customers ``c<i>`` of each period.
 
-    All periods are aggregated in one pass over the sales, one conditional
-    aggregate per period, then unpivoted to rows.
+    Each sale is labelled with the periods it falls in (usually one) and
+    grouped by them, so distinct customers cost no copy per period.
     """
-    s = Migration.of(spark, root).sales
-    aggs = []
-    for i, p in enumerate(periods):
-        inp = p.contains(F.col("created_at"))
-        aggs += [
-            F.coalesce(F.sum(F.when(inp, F.col("total"))), F.lit(0)).cast(MONEY).alias(f"f{i}"),
-            F.count_if(inp).alias(f"n{i}"),
-            F.count_distinct(F.when(inp, F.col("cliente_id"))).alias(f"c{i}"),
-        ]
-    k = s.agg(*aggs)
+    hits = F.array_compact(F.array(*[F.when(p.contains(F.col("created_at")), F.lit(i)) for i, p in enumerate(periods)]))
+    per = sales.select("total", "cliente_id", F.explode(hits).alias("i")).groupBy("i").agg(
+        revenue().alias("f"), F.count(F.lit(1)).alias("n"), F.count_distinct("cliente_id").alias("c")
+    )
+    return per.agg(*[
+        F.coalesce(F.max(F.when(F.col("i") == i, F.col(k))), F.lit(0)).cast(dtype).alias(f"{k}{i}")
+        for i in range(len(periods)) for k, dtype in (("f", MONEY), ("n", "bigint"), ("c", "bigint"))
+    ])
+
+
+def compare_periods(spark: SparkSession, root: str, periods: tuple[Period, ...] = tuple(year(y) for y in (2022, 2023, 2024, 2025))) -> DataFrame:
+    """One KPI row per period; the second of each pair carries the change."""
+    k = period_totals(Migration.of(spark, root).sales, periods)
     rows = []
     for i, p in enumerate(periods):
         fi, ni = F.col(f"f{i}"), F.col(f"n{i}")
@@ -220,7 +233,7 @@ def retention_counts(flags: DataFrame) -> DataFrame:
 
 def _returning(m: Migration, flags: DataFrame, n: int) -> DataFrame:
     top = top_k(flags.where(F.col("in_a") & F.col("in_b")), [F.col("rev_b").desc(), F.col("cliente_id").asc()], n)
-    names = customer_names_of(m).select("cliente_id", F.col("report_name").alias("nome"))
+    names = customer_names_of(m, top).select("cliente_id", F.col("report_name").alias("nome"))
     return top.join(names, "cliente_id", "left").select(
         F.col("rank").cast("int"), "cliente_id", "nome", "rev_a", "rev_b"
     )
@@ -239,7 +252,7 @@ def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
         revenue().alias("faturamento"), F.count(F.lit(1)).alias("pedidos")
     )
     top = top_k(g, [F.col("faturamento").desc(), F.col("cliente_id").asc()], n)
-    names = customer_names_of(m).select("cliente_id", F.col("report_name").alias("nome"))
+    names = customer_names_of(m, top).select("cliente_id", F.col("report_name").alias("nome"))
     return top.join(names, "cliente_id", "left").select(
         F.col("rank").cast("int"), "cliente_id", "nome", "faturamento", "pedidos"
     )
@@ -281,7 +294,7 @@ def customer_comparison(spark: SparkSession, root: str, a: Period = year(2024),
     f = customer_flags(m, a, b)
     total_b = f.agg(F.sum("rev_b").cast("double").alias("_total_b"))
     top = top_k(f.where(F.col("rev_b") > 0), [F.col("rev_b").desc(), F.col("cliente_id").asc()], n)
-    names = customer_names_of(m).select("cliente_id", F.col("report_name").alias("nome"))
+    names = customer_names_of(m, top).select("cliente_id", F.col("report_name").alias("nome"))
     j = with_totals(top.join(names, "cliente_id", "left"), total_b)
     delta = (F.col("rev_b") - F.col("rev_a")).cast(MONEY)
     return j.select(

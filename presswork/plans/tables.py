@@ -137,6 +137,16 @@ def migrate_coupons(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def migrate_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Load the small dimension tables, one folder per kind; quarantine lookups
+    without a usable id or title."""
+    m = Migration.of(spark, root)
+    out = load_folder(spark, root)
+    m.materialize("dimensions_staged", out.stage)
+    dimensions = out.write("dimensions", m.dimensions, partition_by=("tabela",))
+    out.quarantine("lookups", m.dimension_rejects)
+    return dimensions.select(m.dimensions.columns)
+
 
 # The product table: product lookups mapped by the generic chain. The price is
 # text in the target table; the category references the product category tree.

@@ -183,10 +183,10 @@ class RunFolder:
     def path(self, table: str) -> str:
         return f"{self.base}/{table}/run={self.run}"
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
+    def write(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as this run's ``table`` and return it read back."""
         path = self.path(table)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return self.spark.read.parquet(path)
 
     def stage(self, table: str, df: DataFrame) -> DataFrame:

@@ -44,6 +44,10 @@ class Snapshot:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Read the table ``name`` from ``df`` (a stored copy) from now on."""
+        self._tables[name] = df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return self.table(name)

@@ -107,12 +107,6 @@ def first_digit_run(c: Column | str) -> Column:
     return F.when(run != "", run.try_cast("int"))
 
 
-def between_or_null(c: Column | str, lo, hi) -> Column:
-    """The value when it lies in [lo, hi], else NULL."""
-    c = _col(c)
-    return F.when(c.between(lo, hi), c)
-
-
 def join_name(first: Column | str, last: Column | str) -> Column:
     """Two name parts joined by one space, a NULL part skipped; blank gives NULL."""
     s = F.trim(F.concat_ws(" ", _col(first), _col(last)))

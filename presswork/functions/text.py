@@ -107,16 +107,6 @@ def clean_text(c: Column | str, name_like: bool = False) -> Column:
     return F.when(s != "", s)
 
 
-def clean_column(name: str, source: Column | str | None = None) -> Column:
-    """Clean a column by the rule its name calls for."""
-    src = F.col(name) if source is None else (F.col(source) if isinstance(source, str) else source)
-    if name in NAME_COLUMNS:
-        return clean_text(src, name_like=True)
-    if name in OTHER_TEXT_COLUMNS:
-        return clean_text(src)
-    return clean_string(src)
-
-
 # Symbols that mark a damaged product title.
 TITLE_SYMBOLS = r"[Ã%@_$]"
 

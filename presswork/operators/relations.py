@@ -43,26 +43,6 @@ def mark_existing(df: DataFrame, fk: str, parent_ids: DataFrame, flag: str, id_c
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def resolve_foreign_key(
-    df: DataFrame,
-    fk: str,
-    parent_table: str,
-    out: str,
-    parent_ids: DataFrame | None = None,
-    id_col: str = "id",
-) -> DataFrame:
-    """Re-key ``fk`` as the parent's UUID in column ``out``.
-
-    With ``parent_ids`` the key is set only when the legacy id exists there,
-    else NULL; without it the key is derived unchecked. Zero means no id.
-    """
-    if parent_ids is None:
-        return df.withColumn(out, legacy_key(parent_table, F.col(fk)))
-    flag = "_has_" + out
-    marked = mark_existing(df, fk, parent_ids, flag, id_col)
-    return marked.withColumn(out, legacy_key(parent_table, F.when(F.col(flag), F.col(fk)))).drop(flag)
-
-
 def drop_orphans(child: DataFrame, fk: str, parent_ids: DataFrame, id_col: str = "id") -> DataFrame:
     """Child rows whose non-zero ``fk`` exists among the parent ids."""
     keys = parent_ids.select(F.col(id_col).alias("_parent_pk")).distinct()

@@ -582,13 +582,4 @@ class Migration:
         return c.join(b, "id", "left")
 
 
-def raw_counts(snap: Snapshot, tables: list[str]) -> DataFrame:
-    """Row count of each raw table, as (table_name, rows)."""
-    parts = [snap.table(t).select(F.lit(t).alias("table_name")).groupBy("table_name").count() for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed("count", "rows")
-
-
-__all__ = ["Migration", "raw_counts"]
+__all__ = ["Migration"]

@@ -1,21 +1,19 @@
 """Score texts with a probabilistic suffix tree.
 
-The tree predicts the next byte of a word from the bytes before it. A context
-(up to five bytes, from the word's start on) is a state of the tree if it is
-frequent enough and its next-byte distribution diverges from that of the state
-one byte shorter. Scoring uses the longest state that ends where the next byte
-stands; bytes that a state has not seen get their share from the shorter one.
-At a word's start the text may also end. Every state holds at least a fixed share of all counted bytes, so the
-tree stays small on any corpus, and it is sent to all tasks.
-
-The tree's spelling smooths the counts of whole words: half a count for every
-distinct word is shared out by spelled probability. Words that were not learned
-are one symbol, as in the unigram base line, and it gets what the spelled
-probabilities of the learned words leave over. Scores are thus probabilities of
-whole texts over the same symbols as the base line's.
-
-The vocabulary is as large as the corpus has words and never leaves the tasks:
-blocks of documents ask for the counts of their distinct words and get them back.
+The tree predicts the next byte of a text from up to five bytes before it,
+across the ends of words; at a text's end it predicts the end. A context is a
+state of the tree if it is frequent enough and its next-byte distribution
+diverges from that of the longest shorter state. Every byte is scored by the
+longest state that ends where it stands; bytes that a state has not seen get
+their share from the shorter one. A text's score is the probability of its
+words in lower case with one space between them, learned and new words alike.
+
+The base line is a unigram count of words, in which all new words are one symbol.
+
+Neither the tree nor the vocabulary is held in one place. Both are tables cut
+into buckets, the tree by the last two bytes of the context, so that a state and
+the shorter ones it builds on meet in one bucket. Blocks of texts ask the
+buckets for their distinct words and steps and get the counts and scores back.
 """
 
 from __future__ import annotations
@@ -31,45 +29,61 @@ from pyspark.sql import functions as F
 
 from presswork.llm.language import fold
 from presswork.llm.storage import stored
-from presswork.llm.words import Words, split_words, text_slices
+from presswork.llm.words import mix, split_words, text_slices
 
 DEPTH = 5
 SHARE = 1e-5  # of all counted bytes, for a context to become a state
 DIVERGENCE = 12.0  # nats that a state has to save over the shorter one
 PRIOR = 4.0  # weight of the shorter state's distribution
-BLOCK_BYTES = 12 << 20
-END = 0  # the symbol for the end of a text, at a word's start
+BLOCK_BYTES = 6 << 20
+END = 0  # the symbol for the end of a text; in a context, its start
 _MASK = np.array([(1 << (8 * k)) - 1 for k in range(8)], np.uint64)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the number of each key among them."""
+    coded = pa.array(keys).dictionary_encode()
+    found = np.asarray(coded.dictionary)
+    order = np.argsort(found)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return found[order], rank[np.asarray(coded.indices)]
+
+
 @dataclass
-class Vocabulary:
-    """The distinct words of a block of texts and where they occur."""
-
-    hashes: np.ndarray  # ascending
-    counts: np.ndarray  # occurrences in texts to learn from
-    context: np.ndarray  # of each byte of each word and the space after it
-    symbol: np.ndarray
-    word: np.ndarray
-    token_word: np.ndarray
-    words: Words
-
-
-def vocabulary(texts: pa.Array, learn: np.ndarray) -> Vocabulary:
-    words = split_words(texts)
-    hashes, at, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    counts = np.bincount(inverse[learn[words.text_of]], minlength=len(hashes)) if len(hashes) else np.zeros(0, np.int64)
-    start, size = words.start[at], words.end[at] - words.start[at] + 1
-    word = np.repeat(np.arange(len(at)), size)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-    source = np.append(np.maximum(words.data, 1), 32).astype(np.uint64)
-    last = place == size[word] - 1
-    symbol = np.where(last, np.uint64(32), source[np.minimum(start[word] + place, len(source) - 1)])
-    context = np.zeros(len(word), np.uint64)
-    for k in range(1, DEPTH + 1):  # the k-th byte before; the space before a word is its first context
-        before = np.where(place == k - 1, np.uint64(32), symbol[np.maximum(np.arange(len(word)) - k, 0)])
-        context |= np.where(place >= k - 1, before << np.uint64(8 * (k - 1)), np.uint64(0))
-    return Vocabulary(hashes, counts, context, symbol, word, inverse, words)
+class Contents:
+    """The distinct words and steps of a block of texts and where they occur.
+
+    A step is a byte with the bytes before it: the byte itself is the lowest of
+    the number, the nearest one before it the next.
+    """
+
+    words: np.ndarray  # hashes, ascending
+    word: np.ndarray  # of each token
+    word_text: np.ndarray
+    steps: np.ndarray  # ascending
+    step: np.ndarray  # of each byte and each text's end
+    step_text: np.ndarray
+
+
+def contents(texts: pa.Array) -> Contents:
+    w = split_words(texts)
+    word_text, data = w.text_of, np.maximum(w.data, 1)
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[w.start] += 1
+    edges[w.end] -= 1
+    kept = np.cumsum(edges[:-1], dtype=np.int8) > 0
+    space = w.start[1:][word_text[1:] == word_text[:-1]] - 1
+    kept[space], data[space] = True, 32
+    size = np.bincount(word_text, w.end - w.start, len(texts)).astype(np.int64) + np.maximum(w.counts - 1, 0)
+    symbols = np.insert(data[kept], np.cumsum(size), END)
+    steps, inside = symbols.astype(np.uint64), np.ones(len(symbols), bool)
+    for k in range(1, DEPTH + 1):
+        before = np.zeros_like(symbols)
+        before[k:] = symbols[:-k]
+        inside &= before != END
+        steps |= (before * inside).astype(np.uint64) << np.uint64(8 * k)
+    return Contents(*_distinct(w.hashes()), word_text, *_distinct(steps), np.repeat(np.arange(len(texts)), size + 1))
 
 
 @dataclass
@@ -124,122 +138,121 @@ def grow_tree(contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Suff
         tree.log_p.append(np.log10(p[on]))
     return tree
 
+def count_contexts(steps: np.ndarray, counts: np.ndarray, length: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(context, symbol, count) of the contexts of one length that occur at least ``least`` times, sorted."""
+    if length > 1:  # the text has begun by then
+        real = (steps >> np.uint64(8 * (length - 1))) & np.uint64(255) != 0
+        steps, counts = steps[real], counts[real]
+    key, inverse = np.unique(steps & _MASK[length + 1], return_inverse=True)
+    n = np.bincount(inverse, counts, len(key))
+    _, state = np.unique(key >> np.uint64(8), return_inverse=True)
+    often = np.bincount(state, n)[state] >= least if len(key) else np.zeros(0, bool)
+    return key[often] >> np.uint64(8), key[often] & np.uint64(255), n[often]
 
-def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0)
-    for batch in batches:
-        learn = np.asarray(batch.column(1))
-        for a, b in text_slices(batch.column(0), BLOCK_BYTES):
-            v = vocabulary(batch.column(0)[a:b], learn[a:b])
-            new = (v.context << np.uint64(8)) | v.symbol
-            weight = v.counts[v.word].astype(float)
-            ends = np.array([(32 << 8) | END], np.uint64)
-            keys, inverse = np.unique(np.concatenate([keys, new[weight > 0], ends]), return_inverse=True)
-            counts = np.bincount(inverse, np.concatenate([counts, weight[weight > 0], [learn[a:b].sum()]]), len(keys))
-    some = counts > 0
-    yield pa.RecordBatch.from_arrays([pa.array(keys[some].view(np.int64)), pa.array(counts[some].astype(np.int64))], ["key", "n"])
-
-
-def learn_tree(docs: DataFrame, learn: Column) -> SuffixTree:
-    """Train the tree on the documents of (text) for which ``learn`` holds."""
-    seen = docs.select("text", learn.alias("learn")).mapInArrow(_count_bytes, "key long, n long")
-    seen = stored(seen.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    total = seen.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    contexts = []
-    for k in range(DEPTH + 1):
-        cut = F.col("key").bitwiseAND(F.lit((1 << (8 * k + 8)) - 1))
-        full = F.col("key").bitwiseAND(F.lit(255 << (8 * k))) != 0 if k else F.lit(True)  # the word has k bytes here
-        by_symbol = seen.where(full).groupBy(cut.alias("key")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("key", 8)
-        often = by_symbol.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(F.col("all") >= SHARE * total)
-        rows = by_symbol.withColumn("context", context).join(often, "context").select("key", "n").toArrow().sort_by("key")
-        key = np.asarray(rows["key"].combine_chunks()).astype(np.uint64)
-        contexts.append((key >> np.uint64(8), key & np.uint64(255), np.asarray(rows["n"].combine_chunks()).astype(float)))
-    return grow_tree(contexts)
-
-
-_BLOCK = "block long, ids binary, held binary, tokens binary, spelled binary, words binary, counts binary, entries binary, times binary, bounds binary"
-
-
-def _score_blocks(shared):
-    """Spell the distinct words of each block of texts, and note which words each text has."""
+
+def _step_buckets(steps: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each step, by the last two bytes of its context."""
+    return (mix((steps >> np.uint64(8)) & np.uint64(0xFFFF)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _word_buckets(words: np.ndarray, buckets: int) -> np.ndarray:
+    return (words % np.uint64(buckets)).astype(np.int64)
+
+
+_ASKED = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("texts", pa.binary())])
+
+
+def _ask(buckets: int):
+    """A row with each block's texts, and its distinct words and steps with their learned counts for every bucket.
+
+    Words go to the first ``buckets`` buckets, steps to as many after them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, number = shared.value, TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for a, b in text_slices(batch.column(1), BLOCK_BYTES):
                 part = batch.slice(a, b - a)
-                learn = np.asarray(part.column(2))
-                v = vocabulary(part.column(1), learn)
-                spelled = np.bincount(v.word, tree.score(v.context, v.symbol), len(v.hashes))
-                n, texts = len(v.hashes), v.words.text_of
-                pairs, times = np.unique(texts * max(n, 1) + v.token_word, return_counts=True)
-                ids = np.array([[x or 0, x is not None] for x in part.column(0).to_pylist()], np.int64)
-                cols = [ids, learn, v.words.counts.astype(np.int64), spelled.astype(np.float32), v.hashes, v.counts.astype(np.int64)]
-                cols += [(pairs % max(n, 1)).astype(np.uint32), times.astype(np.uint32), np.searchsorted(pairs, np.arange(b - a + 1) * max(n, 1))]
-                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in cols]], _NAMES)
+                learn, c, sink = np.asarray(part.column(2)), contents(part.column(1)), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(part)
+                rows = [(number, None, None, None, sink.getvalue().to_pybytes())]
+                words = (c.words, c.word[learn[c.word_text]], _word_buckets(c.words, buckets))
+                steps = (c.steps, c.step[learn[c.step_text]], _step_buckets(c.steps, buckets) + buckets)
+                for keys, learned, bucket in (words, steps):
+                    counts = np.bincount(learned, minlength=len(keys)).astype(np.uint32)
+                    order = np.argsort(bucket, kind="stable")
+                    at = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+                    for own in np.split(order, at[1:]) if len(at) else []:
+                        rows.append((number, bucket[own[0]], keys[own].tobytes(), counts[own].tobytes(), None))
+                yield pa.RecordBatch.from_arrays([pa.array(col, f.type) for col, f in zip(zip(*rows, strict=True), _ASKED, strict=True)], schema=_ASKED)
                 number += 1
 
     return run
 
 
-_NAMES = [c.split()[0] for c in _BLOCK.split(", ")]
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte follows each other byte."""
+    total = np.zeros(1 << 16)
+    for batch in batches:
+        for keys, counts in zip(batch.column(0), batch.column(1), strict=True):
+            pair = np.frombuffer(keys.as_py(), np.uint64) & np.uint64(0xFFFF)
+            total += np.bincount(pair.astype(np.int64), np.frombuffer(counts.as_py(), np.uint32), 1 << 16)
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["pair", "n"])
 
 
-def _ask(buckets: int):
-    """Each block's words and counts, cut into ranges of hashes."""
+def _answer(pairs, buckets: int):
+    """The corpus's count of every word, or the tree's score of every step, that a block asks a bucket for.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = (np.arange(1, buckets) * ((1 << 64) // buckets)).astype(np.uint64) if buckets > 1 else np.zeros(0, np.uint64)
-        for batch in batches:
-            for block, words, counts, spelled in zip(*batch.columns, strict=True):
-                hashes, n = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
-                log_p = np.frombuffer(spelled.as_py(), np.float32)
-                cut = np.concatenate([[0], np.searchsorted(hashes, borders), [len(hashes)]])
-                some = np.flatnonzero(np.diff(cut))
-                cols = [[block.as_py()] * len(some), some, [hashes[cut[k] : cut[k + 1]].tobytes() for k in some]]
-                cols.append([n[cut[k] : cut[k + 1]].astype(np.uint32).tobytes() for k in some])
-                cols.append([log_p[cut[k] : cut[k + 1]].tobytes() for k in some])
-                kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cols, kinds, strict=True)], ["block", "bucket", "words", "counts", "spelled"])
+    The first row of a bucket of words also has its totals.
+    """
 
-    return run
+    def run(asked: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_py(), np.uint64) for k in asked.column("keys")]
+        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in asked.column("counts")])
+        distinct, inverse = _distinct(np.concatenate(keys))
+        total = np.bincount(inverse, counts, len(distinct))
+        first = (np.arange(len(keys)) == 0) & (asked.column("bucket")[0].as_py() < buckets)
+        if first[0]:
+            value = total
+        else:
+            short, n = pairs.value
+            least = SHARE * n.sum()
+            levels = [count_contexts(short, n, k, least) for k in (0, 1)]
+            levels += [count_contexts(distinct[total > 0], total[total > 0], k, least) for k in range(2, DEPTH + 1)]
+            value = grow_tree(levels).score(distinct >> np.uint64(8), distinct & np.uint64(255)).astype(np.float32)
+        found = [x.tobytes() for x in np.split(value[inverse], np.cumsum([len(k) for k in keys])[:-1])]
+        cols = {"block": asked.column("block"), "bucket": asked.column("bucket"), "found": pa.array(found, pa.binary())}
+        return pa.table(cols | {"n": pa.array(first * int(total.sum())), "v": pa.array(first * int((total > 0).sum()))})
 
+    return run
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """The corpus's count of every word that a block asks for; the first row also has the range's totals."""
-    words = [np.frombuffer(w.as_py(), np.uint64) for w in asked.column("words")]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in asked.column("counts")])
-    log_p = np.concatenate([np.frombuffer(s.as_py(), np.float32) for s in asked.column("spelled")])
-    _, at, inverse = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
-    total = np.bincount(inverse, counts).astype(np.int64)
-    found = [x.tobytes() for x in np.split(total[inverse], np.cumsum([len(w) for w in words])[:-1])]
-    first = np.arange(len(words)) == 0
-    cols = {"block": asked.column("block"), "bucket": asked.column("bucket"), "found": pa.array(found, pa.binary())}
-    spelled = float((10.0 ** log_p[at][total > 0].astype(float)).sum())
-    return pa.table(cols | {"n": pa.array(first * total.sum()), "v": pa.array(first * (total > 0).sum()), "p": pa.array(first * spelled)})
 
+def _finish(tokens: int, distinct: int, ends: int, buckets: int):
+    """Each document's row, scored with the answers."""
 
-def _finish(tokens: int, distinct: int, ends: int, end_spelled: float, unknown: float):
-    """Each document's row, scored with the answered counts."""
+    def in_order(answers: list, bucket: np.ndarray, kind) -> np.ndarray:
+        out = np.zeros(len(bucket))
+        if len(bucket):
+            out[np.argsort(bucket, kind="stable")] = np.concatenate([np.frombuffer(x["found"], kind) for x in answers])
+        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = 0.5 * (distinct + 1)  # the weight of the spelled probabilities
-        log_all = np.log10(tokens + shared)
+        log_all = np.log10(tokens + 0.5 * (distinct + 1))
         for batch in batches:
-            for row in batch.to_pylist():
-                get = lambda name, kind: np.frombuffer(row[name], kind)
-                count = np.concatenate([np.frombuffer(x["found"], np.int64) for x in sorted(row["answers"] or [], key=lambda x: x["bucket"])] or [np.zeros(0, np.int64)])
-                ids, n, bounds = get("ids", np.int64).reshape(-1, 2), get("tokens", np.int64), get("bounds", np.int64)
-                word, times = get("entries", np.uint32), get("times", np.uint32).astype(float)
-                text = np.repeat(np.arange(len(n)), np.diff(bounds))
-                base = np.bincount(text, times * np.log10(count[word] + 0.5), len(n)) + np.log10(ends + 0.5) - (n + 1) * log_all
-                spelled = 10 ** np.maximum(get("spelled", np.float32).astype(float), -280)
-                each = np.log10(count + shared * np.where(count > 0, spelled, unknown))
-                score = np.bincount(text, times * each[word], len(n)) + np.log10(ends + shared * end_spelled) - (n + 1) * log_all
-                known = np.bincount(text, times * (count[word] > 0), len(n)).astype(np.int64) + (ends > 0)
-                cols = [pa.array(ids[:, 0], mask=ids[:, 1] == 0), pa.array(~get("held", bool)), pa.array(n + 1), pa.array(known)]
-                cols += [pa.array(np.full(len(n), tokens)), pa.array(base), pa.array(score)]
+            for texts, answers in zip(batch.column(0), batch.column(1), strict=True):
+                part = pa.ipc.open_stream(texts.as_py()).read_next_batch()
+                c, answers = contents(part.column(1)), sorted(answers.as_py(), key=lambda x: x["bucket"])
+                count = in_order([x for x in answers if x["bucket"] < buckets], _word_buckets(c.words, buckets), np.float64)
+                log_p = in_order([x for x in answers if x["bucket"] >= buckets], _step_buckets(c.steps, buckets), np.float32)
+                rows = len(part)
+                n = np.bincount(c.word_text, minlength=rows) + 1
+                base = np.bincount(c.word_text, np.log10(count + 0.5)[c.word], rows) + np.log10(ends + 0.5) - n * log_all
+                known = np.bincount(c.word_text, (count > 0)[c.word], rows).astype(np.int64) + (ends > 0)
+                score = np.bincount(c.step_text, log_p[c.step], rows)
+                cols = [part.column(0), pa.array(~np.asarray(part.column(2))), pa.array(n), pa.array(known)]
+                cols += [pa.array(np.full(rows, tokens)), pa.array(base), pa.array(score)]
                 yield pa.RecordBatch.from_arrays(cols, _RESULT)
 
     return run
@@ -254,21 +267,20 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     A null text has no words and only ends.
     """
     spark = docs.sparkSession
-    learned = learn_tree(docs, learn)
-    tree = spark.sparkContext.broadcast(learned)
-    blocks = stored(docs.select("doc_id", "text", learn.alias("learn")).mapInArrow(_score_blocks(tree), _BLOCK), "blocks")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asked = blocks.select("block", "words", "counts", "spelled").mapInArrow(
-        _ask(buckets), "block long, bucket int, words binary, counts binary, spelled binary"
-    )
-    answers = stored(asked.groupBy("bucket").applyInArrow(_answer, "block long, bucket int, found binary, n long, v long, p double"), "counts")
-    n, v, p = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "v", "p")]).first()
+    rows = docs.select(F.col("doc_id").cast("long"), "text", learn.alias("learn"))
+    asked = stored(rows.mapInArrow(_ask(buckets), "block long, bucket int, keys binary, counts binary, texts binary"), "steps")
+    pairs = asked.where(F.col("bucket") >= buckets).select("keys", "counts").mapInArrow(_count_pairs, "pair long, n long")
+    short = pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    shared = spark.sparkContext.broadcast((np.array([r.pair for r in short], np.uint64), np.array([r.n for r in short], float)))
+    questions = asked.where("bucket is not null").select("block", "bucket", "keys", "counts")
+    answers = stored(questions.groupBy("bucket").applyInArrow(_answer(shared, buckets), "block long, bucket int, found binary, n long, v long"), "answers")
+    n, v = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "v")]).first()
     ends = docs.where(learn).count()
     told = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias("answers"))
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    full = blocks.drop("words", "counts").join(told, "block", "left")
-    end = 10 ** float(learned.score(np.array([32], np.uint64), np.array([END], np.uint64))[0])
-    return full.mapInArrow(_finish(n + ends, v + (ends > 0), ends, end, max(1 - p - end, 1e-6)), kinds)
+    full = asked.where("bucket is null").select("block", "texts").join(told, "block").select("texts", "answers")
+    return full.mapInArrow(_finish(n + ends, v + (ends > 0), ends, buckets), kinds)
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

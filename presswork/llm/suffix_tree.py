@@ -2,7 +2,7 @@
 
 The tree predicts the next byte of a text from up to five bytes before it,
 across the ends of words; at a text's end it predicts the end. A context is a
-state of the tree if it is frequent enough and its next-byte distribution
+state of the tree if it occurs a few times and its next-byte distribution
 diverges from that of the longest shorter state. Every byte is scored by the
 longest state that ends where it stands; bytes that a state has not seen get
 their share from the shorter one. A text's score is the probability of its
@@ -32,7 +32,7 @@ from presswork.llm.storage import stored
 from presswork.llm.words import mix, split_words, text_slices
 
 DEPTH = 5
-SHARE = 1e-5  # of all counted bytes, for a context to become a state
+LEAST = 4  # occurrences of a context, for it to become a state
 DIVERGENCE = 12.0  # nats that a state has to save over the shorter one
 PRIOR = 4.0  # weight of the shorter state's distribution
 BLOCK_BYTES = 6 << 20
@@ -138,7 +138,7 @@ def grow_tree(contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Suff
         tree.log_p.append(np.log10(p[on]))
     return tree
 
-def count_contexts(steps: np.ndarray, counts: np.ndarray, length: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_contexts(steps: np.ndarray, counts: np.ndarray, length: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(context, symbol, count) of the contexts of one length that occur at least ``least`` times, sorted."""
     if length > 1:  # the text has begun by then
         real = (steps >> np.uint64(8 * (length - 1))) & np.uint64(255) != 0
@@ -218,9 +218,8 @@ def _answer(pairs, buckets: int):
             value = total
         else:
             short, n = pairs.value
-            least = SHARE * n.sum()
-            levels = [count_contexts(short, n, k, least) for k in (0, 1)]
-            levels += [count_contexts(distinct[total > 0], total[total > 0], k, least) for k in range(2, DEPTH + 1)]
+            levels = [count_contexts(short, n, k, LEAST) for k in (0, 1)]
+            levels += [count_contexts(distinct[total > 0], total[total > 0], k, LEAST) for k in range(2, DEPTH + 1)]
             value = grow_tree(levels).score(distinct >> np.uint64(8), distinct & np.uint64(255)).astype(np.float32)
         found = [x.tobytes() for x in np.split(value[inverse], np.cumsum([len(k) for k in keys])[:-1])]
         cols = {"block": asked.column("block"), "bucket": asked.column("bucket"), "found": pa.array(found, pa.binary())}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = r"(?<![\w+/~.-])(?=[A-Za-z_+/~.-]*[0-9])(?=[0-9_+/~.-]*[A-Za-z])[\w+/~.-]{12,}={0,2}"
-BESIDE = rf"(?:\S{{1,40}}\s+){{0,2}}\S{{0,60}}?{KEY}(?:\S{{0,20}}\s+\S{{1,20}})?"
+CANDIDATE = KEY
 
 # Words that name a credential, and words that name a harmless reference.
 CREDENTIAL_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|credential|bearer|auth|key"
@@ -102,12 +102,19 @@ def fit(labelled: DataFrame, trees: int = 40, depth: int = 8) -> Model:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every candidate of the texts of (doc_id, text), with the words beside it."""
-    some = docs.where(F.col("text").rlike(KEY))
-    parts = some.select("doc_id", F.posexplode(F.regexp_extract_all("text", F.lit(BESIDE), F.lit(0))).alias("number", "around"))
-    shape = rf"(?s)^(.*?)({KEY})(.*)$"
-    piece = lambda k: F.regexp_extract("around", shape, k)
-    return parts.select("doc_id", "number", piece(1).alias("before"), piece(2).alias("candidate"), piece(3).alias("after"))
+    """Every candidate of the texts of (doc_id, text), with the words beside it.
+
+    The words before a candidate may be those after another one. Where nothing
+    but marks stands between two candidates, the first one names the second.
+    """
+    some = docs.where(F.col("text").rlike(CANDIDATE))
+    cut = some.select("doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("candidate"), F.split("text", CANDIDATE, -1).alias("gap"))
+    cut = cut.select("doc_id", "candidate", "gap", F.slice("gap", F.lit(2), F.size("gap")).alias("next"), F.concat(F.array(F.lit("")), "candidate").alias("last"))
+    each = cut.select("doc_id", F.posexplode(F.arrays_zip("candidate", "gap", "next", "last")).alias("number", "f")).select("doc_id", "number", "f.*")
+    near = F.when(F.col("gap").rlike("[A-Za-z]"), F.col("gap")).otherwise(F.concat("last", "gap"))
+    before = F.regexp_extract(F.substring(near, -150, 150), r"(?:\S{1,40}\s+){0,2}\S{0,60}$", 0)
+    after = F.regexp_extract(F.substring("next", 1, 60), r"^\S{0,20}\s+\S{1,20}", 0)
+    return each.where("candidate is not null").select("doc_id", "number", before.alias("before"), "candidate", after.alias("after"))
 
 
 def judge(found: DataFrame, forest: Model) -> DataFrame:

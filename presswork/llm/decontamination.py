@@ -1,7 +1,7 @@
 """Find documents that hold passages of benchmark items, also edited ones.
 
-Each item's rarest word trigrams in the corpus are its seeds. Where a document
-has a seed, the words around it are aligned with the item by Smith-Waterman: a
+Each item's word trigrams are its seeds. Where a document has a seed, however
+frequent, the words around it are aligned with the item by Smith-Waterman: a
 matching word scores 1, a changed, missing or added word costs 1. A copy is
 reported when its best alignment scores at least half of the item's words.
 
@@ -24,7 +24,7 @@ from presswork.llm.words import Words, split_words, text_slices, word_ngrams
 SEED_WORDS = 3
 SCORE = 0.5
 BLOCK_WORDS = 1_000_000
-RARE = 1e-6  # a trigram with at most this share of the corpus's words is always a seed
+PLACES = 1 << 20  # seeds' places in items that are looked at together
 _MARKS = np.isin(np.arange(256), list(b".,;:!?\"'()[]"))
 _PAD = np.uint64(0)
 
@@ -49,12 +49,6 @@ class Block:
     item: np.ndarray
     place: np.ndarray
 
-    def keep(self, chosen: np.ndarray) -> Block:
-        """The block with the chosen (item, seed) places only."""
-        seed = np.repeat(np.arange(len(self.seeds)), np.diff(self.first))[chosen]
-        left, at = np.unique(seed, return_index=True)
-        return Block(self.items, self.words, self.seeds[left], np.append(at, len(seed)), self.item[chosen], self.place[chosen])
-
 
 def index_items(items: list, texts: pa.Array) -> Block:
     words = split_words(texts)
@@ -75,38 +69,6 @@ def _find(seeds: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return hit, at[hit]
 
 
-def choose_rare(docs: DataFrame, block: Block) -> Block:
-    """Keep each item's seeds that are rare in ``docs``, and in any case its rarer half.
-
-    No item loses all its seeds, however often its text was copied.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(block.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, total = np.zeros(len(shared.value), np.int64), 0
-        for batch in batches:
-            for a, b in text_slices(batch.column(0)):
-                words = split_words(batch.column(0)[a:b])
-                grams, _ = word_ngrams(words, _plain_hashes(words), SEED_WORDS)
-                found += np.bincount(_find(shared.value, grams)[1], minlength=len(found))
-                total += len(grams)
-        some = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1)), pa.array(np.append(found[some], total))], ["seed", "n"])
-
-    counts = np.zeros(len(block.seeds) + 1, np.int64)
-    for row in docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        counts[row.seed] = row.n
-    seen = np.repeat(counts[:-1], np.diff(block.first))
-    middle = {i: np.median(seen[block.item == i]) for i in np.unique(block.item)} if len(block.items) < 1000 else None
-    if middle is None:
-        order = np.lexsort([seen, block.item])
-        ends = np.flatnonzero(np.diff(np.append(block.item[order], -1)))
-        starts = np.append(0, ends[:-1] + 1)
-        middle = dict(zip(block.item[order][starts], seen[order][(starts + ends) // 2], strict=True))
-    limit = np.array([middle[i] for i in block.item]) if len(seen) else np.zeros(0)
-    return block.keep(np.flatnonzero((seen <= limit) | (seen <= RARE * counts[-1])))
-
-
 def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of each item row with its window row: score and last aligned word."""
     n = windows.shape[1]
@@ -126,26 +88,35 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
+def _first_of_each(text: np.ndarray, item: np.ndarray, band: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first row of each text, item and band."""
+    order = np.lexsort([begin, band, item, text])
+    text, item, band, begin = (x[order] for x in (text, item, band, begin))
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (band[1:] != band[:-1])
+    return text[new], item[new], band[new], begin[new]
+
+
 def find_copies(texts: pa.Array, block: Block, least: float = SCORE) -> tuple[np.ndarray, ...]:
     """Text, item, score and last word of the best copy of each item in each text."""
     words = split_words(texts)
     hashes = _plain_hashes(words)
     grams, at = word_ngrams(words, hashes, SEED_WORDS)
     hit, seed = _find(block.seeds, grams)
+    at_hit = at[hit]
     times = block.first[seed + 1] - block.first[seed]
-    place = np.repeat(block.first[seed] - np.cumsum(times) + times, times) + np.arange(times.sum())
-    item, at = block.item[place], np.repeat(at[hit], times)
-    text = words.text_of[at] if len(at) else at
-    length = np.array([len(w) for w in block.words], np.int64)[item]
+    sizes = np.array([len(w) for w in block.words], np.int64)
+    text_of, found = words.text_of, []
+    for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(np.cumsum(times) // PLACES)) + 1):
+        n = times[part]
+        place = np.repeat(block.first[seed[part]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item, at = block.item[place], np.repeat(at_hit[part], n)
+        # one window for all seeds of an item that lie on about the same diagonal
+        begin = at - block.place[place]
+        found.append(_first_of_each(text_of[at], item, begin // (4 + sizes[item] // 4), begin))
+    text, item, _, begin = _first_of_each(*map(np.concatenate, zip(*found, strict=True)))
+    length = sizes[item]
     slack = 4 + length // 4
-    # one window for all seeds of an item that lie on about the same diagonal
-    begin = at - block.place[place]
-    band = begin // np.maximum(slack, 1)
-    order = np.lexsort([band, item, text])
-    text, item, begin, band, length, slack = (x[order] for x in (text, item, begin, band, length, slack))
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (band[1:] != band[:-1])
-    text, item, begin, length, slack = (x[new] for x in (text, item, begin, length, slack))
     low = np.maximum(begin - 2 * slack, words.first[text])
     high = np.minimum(begin + length + 2 * slack, words.first[text + 1])
     score, end = np.zeros(len(text)), np.zeros(len(text), np.int64)
@@ -188,7 +159,7 @@ def copies_in(text: Column | str, block: Block, spark: SparkSession, least: floa
     return search(text)
 
 
-def item_blocks(benchmark: DataFrame, docs: DataFrame) -> Iterator[Block]:
+def item_blocks(benchmark: DataFrame) -> Iterator[Block]:
     """The items of (item_id, text) with their seeds, in blocks of a bounded number of words.
 
     Items without id and items of fewer than three words are left out.
@@ -199,15 +170,15 @@ def item_blocks(benchmark: DataFrame, docs: DataFrame) -> Iterator[Block]:
         texts.append(row.text)
         held += len(row.text.split())
         if held >= BLOCK_WORDS:
-            yield choose_rare(docs, index_items(items, pa.array(texts, pa.string())))
+            yield index_items(items, pa.array(texts, pa.string()))
             items, texts, held = [], [], 0
     if items:
-        yield choose_rare(docs, index_items(items, pa.array(texts, pa.string())))
+        yield index_items(items, pa.array(texts, pa.string()))
 
 
 def with_copies(docs: DataFrame, benchmark: DataFrame, column: str) -> DataFrame:
     """``docs`` with an array ``column`` of the benchmark items that each text holds copies of."""
-    found = [copies_in("text", block, docs.sparkSession) for block in item_blocks(benchmark, docs)]
+    found = [copies_in("text", block, docs.sparkSession) for block in item_blocks(benchmark)]
     return docs.withColumn(column, F.concat(*found) if found else F.array().cast("array<struct<item_id: long, score: double, last_word: long>>"))
 
 

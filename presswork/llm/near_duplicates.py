@@ -63,21 +63,21 @@ def _sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.R
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and fingerprint of each document's set, then the partition's shingle counts by block."""
-    names = ["doc_id", "n_shingles", "entity", "block", "counts"]
+    names = ["row", "doc_id", "n_shingles", "entity", "block", "counts"]
     counts, seen = np.zeros(COUNTERS, np.int32), set()
-    for batch, sets in _sets(batches, 1):
+    for batch, sets in _sets(batches, 2):
         entity = [fingerprint(s) if len(s) else None for s in sets]
         for name, s in zip(entity, sets, strict=True):
             if name is not None and name not in seen:
                 seen.add(name)
                 counts[(s & np.uint64(COUNTERS - 1)).astype(np.int64)] += 1
         n = len(sets)
-        cols = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(entity, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+        cols = [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(entity, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
         yield pa.RecordBatch.from_arrays(cols, names)
     if seen:
         packer = zstandard.ZstdCompressor(level=1)
         packed = [packer.compress(part.tobytes()) for part in np.split(counts, BLOCKS)]
-        cols = [pa.nulls(BLOCKS, pa.int64())] * 3 + [pa.array(range(BLOCKS), pa.int32()), pa.array(packed, pa.binary())]
+        cols = [pa.nulls(BLOCKS, pa.int64())] * 4 + [pa.array(range(BLOCKS), pa.int32()), pa.array(packed, pa.binary())]
         yield pa.RecordBatch.from_arrays(cols, names)
 
 
@@ -277,17 +277,21 @@ def _close_pairs(members: pa.Table) -> pa.Table:
     return pa.table({"high": pa.array(high, pa.int64()), "low": pa.array(low, pa.int64())})
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of (doc_id, text).
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` written once, with a key ``_row`` of its own for every row."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
 
-    ``component_id`` is the smallest id in the document's group. A document
-    without words has an empty set and a group of its own. Rows without id take
-    part but name no group, unless all of it is without ids.
+
+def _row_groups(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, n_shingles, first) of every row of (_row, doc_id, text).
+
+    ``first`` has the ``row`` and ``doc_id`` of the group's row of the smallest
+    id; rows without id come last. It is null for a document without words.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, entity long, block int, counts binary"), "shingles")
-    rows = described.where("block is null").select("doc_id", "n_shingles", "entity")
+    docs = docs.select(F.col("_row").alias("row"), "doc_id", "text")
+    described = stored(docs.mapInArrow(_describe, "row long, doc_id long, n_shingles long, entity long, block int, counts binary"), "shingles")
+    rows = described.where("block is null").select("row", "doc_id", "n_shingles", "entity")
     blocks = described.where("block is not null").select("block", "counts").groupBy("block").applyInArrow(_add_up, "block int, counts binary").collect()
     counts = np.zeros((BLOCKS, COUNTERS // BLOCKS), np.int32)
     for row in blocks:
@@ -300,9 +304,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     kinds = "token long, entity long, size long, shared long, lead long, lead_size long"
     shared = stored(packed.groupBy("bucket").applyInArrow(_shared(table), kinds), "postings")
 
-    named = rows.where("entity is not null").groupBy("entity").agg(F.min("doc_id").alias("doc_id"))
-    needed = named.join(shared.select("entity").distinct(), "entity", "left_semi")
-    texts = stored(docs.join(needed.where("doc_id is not null"), "doc_id").dropDuplicates(["entity"]), "texts")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    named = rows.where("entity is not null").groupBy("entity").agg(F.min(order).alias("first"))
+    needed = named.join(shared.select("entity").distinct(), "entity", "left_semi").select("entity", F.col("first.row").alias("row"))
+    texts = stored(docs.select("row", "text").join(needed, "row").select("entity", "text"), "texts")
 
     leads = shared.where("entity <> lead").where(_similar_size("size", "lead_size")).groupBy("entity", "lead").agg(F.count(F.lit(1)).alias("n"))
     best = Window.partitionBy("entity").orderBy(F.desc("n"), "lead")
@@ -313,11 +318,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = stored(known.select("token", "entity", "size", "shared", F.coalesce("component", "entity").alias("group")), "grouped")
     more = stored(_verified(_pairs_apart(placed, texts), texts), "links")
     groups = components(links.union(more))
-    members = named.join(groups, F.col("entity") == F.col("node"), "left").select("entity", "doc_id", F.coalesce("component", "entity").alias("group"))
-    members = members.select("entity", "group", "doc_id")
-    smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = members.join(smallest, "group").select("entity", "component_id")
-    return rows.join(found, "entity", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    members = named.join(groups, F.col("entity") == F.col("node"), "left").select("entity", "first", F.coalesce("component", "entity").alias("group"))
+    smallest = members.groupBy("group").agg(F.min("first").alias("first"))
+    found = members.select("entity", "group").join(smallest, "group").select("entity", "first")
+    return rows.join(found, "entity", "left").select("row", "doc_id", "n_shingles", "first")
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of every row of (doc_id, text).
+
+    ``component_id`` is the smallest id in the document's group. A document
+    without words has an empty set and a group of its own. Rows without id take
+    part but name no group, unless all of it is without ids.
+    """
+    found = _row_groups(_with_row(docs.select("doc_id", "text")))
+    return found.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -326,9 +341,10 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document of the smallest id of each group, all columns unchanged.
+    """One row of each group, that of the smallest id, all columns unchanged.
 
-    Rows without id cannot be told apart and are left out.
+    Ids may be missing or repeated. A document without words is a group of its own.
     """
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed = _with_row(docs)
+    kept = _row_groups(keyed).where("first is null or first.row = row").select(F.col("row").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)

@@ -1,7 +1,8 @@
 """Find credentials in texts and drop the look-alikes with a random forest.
 
 A candidate is a run of at least twelve key characters that has letters and
-digits. Most of them are no secrets: host names, file names, checksums, ids.
+digits, or any value that a credential word names with = or a colon. Most of
+them are no secrets: host names, file names, checksums, ids, plain words.
 The forest judges each by its length, its changes between kinds of characters,
 how much of it is dictionary words, whether it lies in a path or an address,
 and the words beside it. All of it is SQL expressions and Spark's own forest.
@@ -17,20 +18,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = r"(?<![\w+/~.-])(?=[A-Za-z_+/~.-]*[0-9])(?=[0-9_+/~.-]*[A-Za-z])[\w+/~.-]{12,}={0,2}"
-CANDIDATE = KEY
 
 # Words that name a credential, and words that name a harmless reference.
 CREDENTIAL_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|private.?key|credential|bearer|auth|key"
 REFERENCE_WORDS = "commit|revision|sha1|sha256|md5|checksum|digest|hash|uuid|guid|version|file|image|order|invoice|sample|example|build|isbn|serial"
+# A value in quotes may have spaces; one without ends before closing marks and before the next field of an address.
+NAMED = (
+    rf"""(?<=[=:]\s{{0,3}}["']?)(?<=(?i:(?<![a-z])(?:{CREDENTIAL_WORDS}))["']?\s{{0,3}}[=:]\s{{0,3}}["']?)"""
+    rf"""(?!(?i:[\w-]{{0,30}}(?:{CREDENTIAL_WORDS}))["']?\s{{0,3}}[=:])"""
+    r"""(?:(?<=")[^"\n]{1,200}(?=")|(?<=')[^'\n]{1,200}(?=')|(?!["'])(?:(?!&\w+=)\S){0,200}[^\s,;.)\]}"'>])"""
+)
+CANDIDATE = f"(?:{NAMED}|{KEY})"
 # Frequent parts of names, hosts, files and placeholders.
 DICTIONARY = (
     "example|sample|test|demo|mail|www|http|html|index|image|photo|report|final|draft|page|file|data|user|admin|"
     "server|client|version|release|build|backup|config|local|host|your|here|change|dummy|summer|winter|project|"
     "document|invoice|order|chapter|section|january|february|march|april|june|july|august|september|october|"
-    "november|december|monday|friday|com|org|net|pdf|jpg|png|txt|the|and|for|with"
+    "november|december|monday|friday|com|org|net|pdf|jpg|png|txt|the|and|for|with|"
+    "required|optional|none|null|true|false|unknown|value|string|invalid|expired|missing|changed|enabled|disabled|password|token|secret"
 )
 
-FEATURES = ["length", "transitions", "case_changes", "variety", "dictionary", "hex", "path", "address", "credential", "reference"]
+FEATURES = ["length", "transitions", "case_changes", "variety", "dictionary", "hex", "path", "address", "credential", "reference", "assigned"]
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -48,12 +56,13 @@ def with_features(found: DataFrame) -> DataFrame:
         "path": share(r"[/.-]"),
         "address": F.col("before").rlike(r"[@/\\]\S*$").cast("double"),
         "credential": F.lower("before").rlike(f"(?<![a-z])({CREDENTIAL_WORDS})(?![a-z])").cast("double"),
+        "assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("double"),
         "reference": near.rlike(f"(?<![a-z])({REFERENCE_WORDS})(?![a-z])").cast("double"),
     }
     return found.withColumns(marks)
 
 
-def labelled_findings(spark: SparkSession, rows: int = 2400) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 3600) -> DataFrame:
     """Labelled findings to train on: (before, candidate, after, secret).
 
     Every value is invented: keys are cut from hashes of the row number and the
@@ -68,6 +77,9 @@ def labelled_findings(spark: SparkSession, rows: int = 2400) -> DataFrame:
     named = F.concat(pick(2, "set ", "the ", "my ", ""), pick(3, "password", "token", "secret", "api_key", "access key", "key", "pwd"), pick(4, "=", ": ", ' = "', ' is "', "='"))
     refers = F.concat(pick(5, "see ", "at ", "the ", ""), pick(6, "commit ", "md5 ", "checksum: ", "uuid ", "sha256:", "revision ", "order ", "build ", "file "))
     word = pick(7, "report", "image", "chapter", "backup", "invoice", "release", "summer", "project", "house", "garden")
+    assigned = F.concat(pick(14, "set ", "the ", "my ", ""), pick(15, "password", "token", "secret", "api_key", "key", "pwd"), pick(16, "=", ": ", ' = "', "='"))
+    some = lambda seed: pick(seed, "horse", "battery", "staple", "purple", "monkey", "dragon", "river", "hunter", "coffee", "window", "tr0ub4dor", "Zebra")
+    letters = F.translate(code, "0123456789", "")
     dashed = F.concat_ws("-", *[F.substring(sha, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     cut = lambda text, n: F.substring(text, F.lit(1), n)
     kinds: list[tuple[Column, Column, bool]] = [
@@ -87,6 +99,13 @@ def labelled_findings(spark: SparkSession, rows: int = 2400) -> DataFrame:
         (named, pick(12, "your-key-here-123", "example-token-1", "xxxxxxxxxxxx1234", "changeme12345", "test-password-1"), False),
         (plain, F.concat(word, word, size(1, 9999)), False),
         (plain, F.concat(F.lit("version-"), size(1, 9), F.lit("."), size(1, 20), F.lit("."), size(1, 99), F.lit("-beta")), False),
+        (assigned, F.concat(some(17), pick(18, "&", "!", "", "#", "$", ""), size(1, 999)), True),
+        (assigned, F.concat_ws(" ", some(19), some(20), some(21), some(22)), True),
+        (assigned, F.concat_ws("-", some(23), some(24), some(25)), True),
+        (assigned, cut(letters, size(8, 32)), True),
+        (assigned, cut(code, size(6, 12)), True),
+        (assigned, pick(26, "required", "none", "null", "true", "false", "optional", "unknown", "value", "string", "invalid", "expired", "missing"), False),
+        (assigned, pick(27, "********", "<password>", "your-password", "${TOKEN}", "changed", "the", "for", "enabled", "xxxxxxxx", "...", "example", "disabled"), False),
     ]
     kind = F.pmod(i, F.lit(len(kinds)))
     choose = lambda k: F.element_at(F.array(*[F.struct(b.alias("before"), c.cast("string").alias("candidate"), F.lit(s).alias("secret")) for b, c, s in k]), (kind + 1).cast("int"))
@@ -129,11 +148,11 @@ def document_secrets(spark: SparkSession, root: str, least: float = 0.5) -> Data
     """The secrets in the documents of the corpus folder ``root``.
 
     One row for each, with its number among its document's candidates. Only the
-    first four characters of a secret are shown, with a digest to compare it.
+    first four characters of a secret are shown, at most a third of it, with a digest to compare it.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     judged = judge(candidates(docs), fit(labelled_findings(spark))).where(F.col("probability") >= least)
     return judged.select(
-        "doc_id", "number", F.substring("candidate", 1, 4).alias("begins"), F.length("candidate").alias("length"),
+        "doc_id", "number", F.substring("candidate", F.lit(1), F.least(F.lit(4), F.floor(F.length("candidate") / 3)).cast("int")).alias("begins"), F.length("candidate").alias("length"),
         F.sha2("candidate", 256).alias("digest"), "probability",
     )

@@ -1,7 +1,7 @@
 """Align the tokens that two tokenizers make of the same documents.
 
 Each text is encoded whole by a byte-level tokenizer (A) and by one that marks
-spaces in its pieces (B). Where tokens of both end at the same byte and the next
+spaces in its pieces (B); parts that texts of one task share are encoded once. Where tokens of both end at the same byte and the next
 token of both begins with a space, the document is cut into windows, mostly of
 one word. Texts repeat their words, so the alignment of a window is worked out
 once and found again by its token ids.
@@ -16,30 +16,36 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from presswork.llm.storage import stored
-from presswork.llm.words import text_slices
+from presswork.llm.words import text_bytes, text_slices
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CACHED = 500_000  # words, and windows, that a worker remembers
+CACHED = 500_000  # windows that a worker remembers
+SLICE = 8 << 20  # bytes of text that are encoded together
 PAIRS = 4 << 20  # counts of id pairs that are broadcast at a time
 DOCUMENTS = 500  # whose links are unpacked at a time
 
-# Neither tokenizer joins a space to the character before it, unless that is
-# white space too. Encoding the parts between such spaces gives the whole text's ids.
-WORD_END = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
+# How byte-level tokenizers of this family split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# White space: single bytes, two-byte characters, and the first two bytes of
+# three-byte ones (with some punctuation, which only makes a part longer).
+_WHITE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_WHITE_PAIRS, _WHITE_LEADS = [0xC285, 0xC2A0], [0xE19A, 0xE280, 0xE281, 0xE380]
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -54,8 +60,12 @@ def byte_of_symbol() -> dict[str, int]:
 
 
 def spell_byte_tokens(tokenizer_json: str) -> list[bytes]:
-    """The bytes of each id of a byte-level tokenizer."""
-    vocabulary, symbols = json.loads(tokenizer_json)["model"]["vocab"], byte_of_symbol()
+    """The bytes of each id of a byte-level tokenizer, whose ids have to be in the order of its merges."""
+    model, symbols = json.loads(tokenizer_json)["model"], byte_of_symbol()
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids are not in the order of its merges")
     spelled = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         if all(c in symbols for c in token):
@@ -69,24 +79,6 @@ def spell_pieces(pieces) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in named]
 
 
-def align(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """The overlapping (a, b) ids of one window, and how many tokens of each up to every shared end."""
-    links, ends, i, j = [], [], 0, 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append((a[i], b[j]))
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            ends.append((i, j))
-            if i == len(a):
-                return links, ends
-        if step_a:
-            end_a += size_a[a[i]]
-        if step_b:
-            end_b += size_b[b[j]]
-
-
 class Windows(dict):
     """Numbers of the windows met so far, by their ids; a new window is aligned when it is first asked for."""
 
@@ -97,88 +89,129 @@ class Windows(dict):
         self.groups, self.links, self.pairs = array("q"), array("q"), array("q")
 
     def __missing__(self, ids: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(x, "<u4").tolist() for x in ids)
-        links, ends = align(a, b, *self.sizes)
-        join = lambda tokens: ",".join(map(str, tokens))
-        starts = [(0, 0), *ends[:-1]]
-        self.text.append(";".join(f"{join(a[i:k])}|{join(b[j:l])}" for (i, j), (k, l) in zip(starts, ends, strict=True)))
-        self.groups.append(len(ends))
+        a, b = (iter(np.frombuffer(x, "<u4").tolist()) for x in ids)
+        groups, links = self._align(a, b)
+        self.text.append(";".join(groups))
+        self.groups.append(len(groups))
         self.links.append(len(links))
-        self.pairs.extend(x * len(self.sizes[1]) + y for x, y in links)
+        self.pairs.extend(links)
         self[ids] = len(self.text) - 1
         return self[ids]
 
+    def _align(self, a: Iterator[int], b: Iterator[int]) -> tuple[list[str], list[int]]:
+        """The groups between shared ends as text, and the pairs of overlapping ids as a * (number of b ids) + b."""
+        size_a, size_b = self.sizes
+        groups, links, end_a, end_b = [], [], 0, 0
+        for x in a:  # every turn begins after a shared end
+            y = next(b)
+            text_a, text_b, end_a, end_b = str(x), str(y), size_a[x], size_b[y]
+            links.append(x * len(size_b) + y)
+            while end_a != end_b:
+                if end_a < end_b:
+                    x = next(a)
+                    text_a, end_a = f"{text_a},{x}", end_a + size_a[x]
+                else:
+                    y = next(b)
+                    text_b, end_b = f"{text_b},{y}", end_b + size_b[y]
+                links.append(x * len(size_b) + y)
+            groups.append(f"{text_a}|{text_b}")
+        return groups, links
+
 
 class Aligner:
-    """Both tokenizers, with the words and windows that a worker has met."""
+    """Both tokenizers, with the windows that a worker has met."""
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(byte_tokenizer)
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
         self.spelled = spell_byte_tokens(byte_tokenizer), spell_pieces(self.b)
+        ranks = {token: i for i, token in enumerate(self.spelled[0]) if token}
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.size = [np.array([len(t) for t in s]) for s in self.spelled]
         self.spaced = [np.array([t.startswith(b" ") for t in s]) for s in self.spelled]
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
         self.windows = Windows(*self.size)
 
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes] | None]:
-        """The ids of a space and each text by both tokenizers; None if either does not give back the text."""
-        split = [WORD_END.split(t) if t else [] for t in texts]
-        if len(self.words) > CACHED:
-            self.words = {}
-        new = list({w for words in split for w in words if w not in self.words})
-        spell = lambda ids, which: b"".join(map(self.spelled[which].__getitem__, ids))
-        found_a = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        for word, x, b in zip(new, found_a, self.b.encode(new, num_threads=1), strict=True):
-            whole = spell(a := x.ids, 0) == spell(b, 1) == b" " + word.encode()
-            self.words[word] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if whole else None
-        out = []
-        for words in split:
-            known = [*map(self.words.__getitem__, words)]
-            out.append(tuple(map(b"".join, zip(*known, strict=True))) if known and None not in known else None)
-        return out
-
-    def documents(self, texts: list[str | None]) -> Iterator[tuple]:
+    def encode(self, parts: list[str]) -> list[tuple[int, list[int], list[int]]]:
+        """The ids of parts in a row, as (number of parts, a ids, b ids); none for a part that an id list does not give back."""
+        text = "".join(parts)
+        ids = self.a.encode_ordinary(text), self.b.encode(text[1:])
+        if all(b"".join(map(s.__getitem__, x)) == text.encode() for s, x in zip(self.spelled, ids, strict=True)):
+            return [(len(parts), *ids)]
+        half = len(parts) // 2
+        return self.encode(parts[:half]) + self.encode(parts[half:]) if half else [(1, [], [])]
+
+    def documents(self, texts: pa.Array) -> Iterator[tuple]:
         """Each text's numbers of a and b tokens, groups and links, its groups' digest and its packed links."""
         if len(self.windows) > CACHED:
             self.windows = Windows(*self.size)
-        encoded = self.encode(texts)
-        window, first = self._windows([e for e in encoded if e])
+        parts, first = split_parts(texts)
+        coded = parts.dictionary_encode()
+        code, known = np.asarray(coded.indices), coded.dictionary.to_pylist()
+        last = np.array([p[-1].isspace() for p in known], bool)  # white space would join the next part's
+        order = np.argsort(last, kind="stable")
+        bodies = self.encode([known[i] for i in order[: len(known) - last.sum()]]) if not last.all() else []
+        bodies += [e for i in order[len(known) - last.sum() :] for e in self.encode([known[i]])]
+        length = np.array([len(p.encode()) for p in known])[order]
+        window, begin, tokens = self._windows(bodies, length)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        code = place[code]
         groups, links, pairs = (np.array(x) for x in (self.windows.groups, self.windows.links, self.windows.pairs))
-        starts, k = np.cumsum(links) - links, 0
-        for ids in encoded:
-            if not ids:
+        starts, size = np.cumsum(links) - links, np.diff(begin)
+        for i, empty in enumerate(np.asarray(pc.equal(pc.binary_length(pc.fill_null(texts, "")), 0)).tolist()):
+            own = code[first[i] : first[i + 1]]
+            if empty or not size[own].all():
                 yield 0, 0, 0, 0, "", None
                 continue
-            own = window[first[k] : first[k + 1]]
-            k += 1
-            text = ";".join(map(self.windows.text.__getitem__, own))
+            own, (n_a, n_b) = window[runs(begin[own], size[own])], tokens[:, own].sum(axis=1).tolist()
+            text = ";".join(map(self.windows.text.__getitem__, own.tolist()))
             kind, often = np.unique(own, return_counts=True)
-            size = links[kind]
-            at = np.repeat(starts[kind] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            linked, place = np.unique(pairs[at], return_inverse=True)
-            times = np.bincount(place, np.repeat(often, size)).astype(np.int64)
-            counts = len(ids[0]) // 4, len(ids[1]) // 4, int(groups[own].sum()), int(times.sum())
-            yield *counts, hashlib.sha256(text.encode()).hexdigest(), pack_links(linked, times)
-
-    def _windows(self, encoded: list[tuple[bytes, bytes]]) -> tuple[list[int], np.ndarray]:
-        """The windows of all documents in a row, and where each document's begin."""
-        if not encoded:
-            return [], np.zeros(1, np.int64)
-        joined = [*map(b"".join, zip(*encoded, strict=True))]
-        ends, anchors = [], []
-        for ids, size, spaced in zip(joined, self.size, self.spaced, strict=True):
-            tokens = np.frombuffer(ids, "<u4")
-            ends.append(np.cumsum(size[tokens]))
-            anchors.append(ends[-1][:-1][spaced[tokens[1:]]])
+            linked, at = np.unique(pairs[runs(starts[kind], links[kind])], return_inverse=True)
+            times = np.bincount(at, np.repeat(often, links[kind])).astype(np.int64)
+            yield n_a, n_b, int(groups[own].sum()), int(times.sum()), hashlib.sha256(text.encode()).hexdigest(), pack_links(linked, times)
+
+    def _windows(self, bodies: list[tuple[int, list[int], list[int]]], length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of all parts in a row, where each part's begin, and each part's numbers of tokens."""
+        held = np.repeat([bool(a) for _, a, _ in bodies], [n for n, *_ in bodies])
+        stop = np.cumsum(length * held)
+        ids = [np.fromiter(chain.from_iterable(b[k] for b in bodies), "<u4") for k in (1, 2)]
+        if not len(ids[0]):
+            return np.zeros(0, np.int64), np.zeros(len(length) + 1, np.int64), np.zeros((2, len(length)), np.int64)
+        ends = [np.cumsum(size[x]) for size, x in zip(self.size, ids, strict=True)]
+        anchors = [e[:-1][spaced[x[1:]]] for e, spaced, x in zip(ends, self.spaced, ids, strict=True)]
         shared = np.append(np.intersect1d(*anchors, assume_unique=True), ends[0][-1])
         cuts = [np.append(0, np.searchsorted(e, shared) + 1) for e in ends]
-        (a, b), (at_a, at_b) = joined, ((4 * c).tolist() for c in cuts)
-        own = [a[i:j] for i, j in zip(at_a[:-1], at_a[1:], strict=True)], [b[i:j] for i, j in zip(at_b[:-1], at_b[1:], strict=True)]
-        tokens = np.cumsum([0, *(len(e[0]) // 4 for e in encoded)])
-        return [*map(self.windows.__getitem__, zip(*own, strict=True))], np.searchsorted(cuts[0], tokens)
+        own = []
+        for x, c in zip(ids, cuts, strict=True):
+            packed, at = x.tobytes(), (4 * c).tolist()
+            own.append([packed[i:j] for i, j in zip(at[:-1], at[1:], strict=True)])
+        numbers = np.fromiter(map(self.windows.__getitem__, zip(*own, strict=True)), np.int64)
+        begin = np.append(0, np.searchsorted(shared, stop, side="right"))
+        tokens = np.diff([np.append(0, np.searchsorted(e, stop, side="right")) for e in ends], axis=1)
+        return numbers, begin, tokens
+
+
+def split_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A space and each text, cut before every space that neither tokenizer joins to the character before.
+
+    Those are the spaces after anything but white space, except at a text's end.
+    Encoding the parts gives the ids of the whole.
+    """
+    data, bounds = text_bytes(pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""))
+    white = _WHITE[data]
+    lead = data[:-1].astype(np.int64) << 8 | data[1:]
+    white[1:] |= np.isin(lead, _WHITE_PAIRS)
+    white[2:] |= np.isin(lead[:-1], _WHITE_LEADS)
+    cut = np.append(False, (data[1:] == 32) & ~white[:-1])
+    cut[bounds[1:] - 1] = False
+    cut[bounds[:-1]] = True
+    offsets = np.append(np.flatnonzero(cut), len(data))
+    parts = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return parts, np.searchsorted(offsets, bounds)
+
+
+def runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions start[i] .. start[i] + size[i] - 1 of all i in a row."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 def pack_links(pairs: np.ndarray, times: np.ndarray) -> bytes:
@@ -208,8 +241,8 @@ def _align(models):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = aligner(*models.value)
         for batch in batches:
-            for a, b in text_slices(batch.column(1), 1 << 20):
-                found = zip(*worker.documents(batch.column(1)[a:b].to_pylist()), strict=True)
+            for a, b in text_slices(batch.column(1), SLICE):
+                found = zip(*worker.documents(batch.column(1)[a:b]), strict=True)
                 cols = [pa.array(c, k) for c, k in zip(found, list(_KINDS.values())[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], *cols], list(_KINDS))
 

@@ -4,13 +4,15 @@ import hashlib
 import os
 import random
 from collections import Counter
+from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from presswork.llm import token_alignment
-from presswork.llm.token_alignment import BYTE_TOKENIZER, PIECE_TOKENIZER, Aligner, aligned, spell_byte_tokens, spell_pieces
+from presswork.llm.token_alignment import BYTE_TOKENIZER, PIECE_TOKENIZER, Aligner, aligned, spell_byte_tokens, spell_pieces, split_parts
 
 
 @pytest.fixture(scope="module")
@@ -27,22 +29,26 @@ def made_up_texts():
     return texts + [" ", "  ", "a ", " a", "a▁b", "word " * 20_000, "x" * 3000]
 
 
-def ids_of_whole(models, text):
-    tokenizer, pieces = Tokenizer.from_str(models[0]), SentencePieceProcessor(model_proto=models[1])
+@lru_cache
+def loaded(models):
+    tokenizer = Tokenizer.from_str(models[0])
     tokenizer.encode_special_tokens = True
+    return tokenizer, SentencePieceProcessor(model_proto=models[1])
+
+
+def ids_of_whole(models, text):
+    tokenizer, pieces = loaded(models)
     return tokenizer.encode(" " + text, add_special_tokens=False).ids, pieces.encode(text)
 
 
 def test_encoding_in_parts_gives_the_ids_of_the_whole(models):
-    import numpy as np
-
-    texts = made_up_texts()[:: 5] + made_up_texts()[-7:]
-    for text, got in zip(texts, Aligner(*models).encode(texts), strict=True):
-        want = ids_of_whole(models, text)
-        if got is None:
-            assert "▁" in text
-        else:
-            assert tuple(np.frombuffer(x, "<u4").tolist() for x in got) == want
+    aligner, texts = Aligner(*models), made_up_texts()
+    parts, first = split_parts(pa.array(texts))
+    assert len(parts) > 2 * len(texts)
+    for i, text in enumerate(texts):
+        ids = [aligner.encode([p.as_py()]) for p in parts[first[i] : first[i + 1]]]
+        if "▁" not in text:
+            assert tuple(sum((e[k] for (e,) in ids), []) for k in (1, 2)) == ids_of_whole(models, text)
 
 
 def plain_alignment(models, rows):

@@ -31,8 +31,7 @@ from presswork.llm.words import mix, text_bytes, text_slices
 
 SPAN = 400
 FIRST = 64
-BLOCKS = (256, 16, 1)  # strings in a block, from the anchors' to single strings
-PART = 128  # bytes whose identifiers longer strings are named by
+BLOCKS = (320, 20, 1)  # strings in a block, from the anchors' to single strings
 PIECE = 1 << 17  # bytes that are sorted at a time
 
 _PLACE = np.uint64((1 << 24) - 1)
@@ -47,10 +46,10 @@ def refine(near: np.ndarray, far: np.ndarray) -> np.ndarray:
     return new
 
 
-def identifiers(data: np.ndarray, length: int, start: np.ndarray | None = None, known: int = 1) -> np.ndarray:
-    """For each position the bucket of the next ``length`` bytes, a power of two times ``known``."""
-    ids = _SPREAD[data] if start is None else start
-    while known < length:
+def identifiers(data: np.ndarray) -> np.ndarray:
+    """For each position the bucket of the next ``FIRST`` bytes."""
+    ids, known = _SPREAD[data], 1
+    while known < FIRST:
         ids = refine(ids[:-known], ids[known:])
         known *= 2
     return ids
@@ -74,8 +73,9 @@ class Piece:
         """Each anchor with the first and the last string that it stands for."""
         least, n = (first & ~_PLACE) | np.arange(len(first), dtype=np.uint64), 1
         while n < BLOCKS[0]:
-            least = np.minimum(least[:-n], least[n:])
-            n *= 2
+            step = min(n, BLOCKS[0] - n)
+            least = np.minimum(least[:-step], least[step:])
+            n += step
         end = np.repeat(self.bounds[1:], np.diff(self.bounds))
         start = np.flatnonzero(end - np.arange(len(end)) >= SPAN)
         anchor = (least[start] & _PLACE).astype(np.int64)
@@ -94,8 +94,8 @@ class Piece:
 def _name(parts: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """A name for the bytes from ``low`` to ``high`` and how they lie around ``at``."""
     name = ((at - low) * (1 << 20) + high - at).astype(np.uint64)
-    for k in range(6):
-        name = refine(name, parts[low + (high - low - PART) * k // 5])
+    for k in range(12):  # near enough to each other to cover every byte
+        name = refine(name, parts[low + (high - low - FIRST) * k // 11])
     return mix(name)
 
 
@@ -127,9 +127,8 @@ def _first_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for piece in pieces(batch.column(1)):
             if len(piece.data) >= SPAN:
-                ids = identifiers(piece.data, FIRST)
-                at, first, last = piece.anchors(ids)
-                parts = identifiers(piece.data, PART, ids, FIRST)
+                parts = identifiers(piece.data)
+                at, first, last = piece.anchors(parts)
                 yield _block_rows(piece, batch.column(0), parts, BLOCKS[0], at, first, last, np.zeros(len(at), bool))
 
 
@@ -149,7 +148,7 @@ def _smaller_blocks(before: int, size: int):
                 first, last = np.maximum(first, at - size + 1), np.minimum(last, at)
                 some = first <= last
                 if some.any():
-                    parts = identifiers(piece.data, PART)
+                    parts = identifiers(piece.data)
                     yield _block_rows(piece, batch.column(0), parts, size, at[some], first[some], last[some], many[some])
 
     return run
@@ -159,26 +158,20 @@ def _compared(blocks: DataFrame) -> DataFrame:
     """The blocks whose common bytes occur more than once, and what is known of each.
 
     ``repeated``: all that it covers also occurs elsewhere. ``split``: smaller
-    blocks have to be compared, because some block with the same common bytes
-    goes on differently; of blocks with equal content those of one text stand
-    for all, and count as ``many``.
+    blocks have to be compared, because blocks with the same common bytes go on
+    differently; of those with equal content the blocks of one text stand for
+    all, and count as ``many``.
     """
-    wholes = blocks.groupBy("core", "whole").agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("times"), F.min("key").alias("lead"))
-    cores = wholes.groupBy("core").agg(F.sum("times").alias("all"), F.min("times").alias("least")).where(F.col("all") > 1)
-    found = blocks.join(wholes.join(cores, "core"), ["core", "whole"])
-    repeated = F.col("times") > 1
-    split = (F.col("least") == 1) & (~repeated | (F.col("key") == F.col("lead")))
-    found = found.select("key", "at", "first", "last", repeated.alias("many"), (repeated & ~F.col("many")).alias("repeated"), split.alias("split"))
-    return stored(found.where("repeated or split"), "compared")
-
-
-def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that have a row in ``lists``, joined to it by ``key``.
-
-    The keys are joined first: while they are few Spark broadcasts them, and
-    only the texts that are needed are shuffled.
-    """
-    return docs.join(stored(lists.select("key"), "keys"), "key", "left_semi").join(lists, "key")
+    times = F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("times")
+    cores = blocks.groupBy("core").agg(times, (F.min("whole") == F.max("whole")).alias("alike")).where(F.col("times") > 1)
+    shared = stored(blocks.join(cores.select("core", "alike"), "core"), "shared")
+    same = shared.where("alike").select("key", "at", "first", "last", F.lit(True).alias("many"), (~F.col("many")).alias("repeated"), F.lit(False).alias("split"))
+    mixed = shared.where("not alike")
+    wholes = mixed.groupBy("core", "whole").agg(times, F.min("key").alias("lead"))
+    more = F.col("times") > 1
+    split = ~more | (F.col("key") == F.col("lead"))
+    mixed = mixed.join(wholes, ["core", "whole"]).select("key", "at", "first", "last", more.alias("many"), (more & ~F.col("many")).alias("repeated"), split.alias("split"))
+    return stored(same.union(mixed).where("repeated or split"), "compared")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +179,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             data = text_bytes(batch.column(1)[row : row + 1])[0]
-            spans = batch.column(2)[row].values
+            spans = batch.column(2)[row].values if batch.column(2)[row].is_valid else _NO_SPANS
             change = np.zeros(len(data) + 1, np.int64)
             np.add.at(change, np.maximum(np.asarray(spans.field("start")), 0), 1)
             np.add.at(change, np.minimum(np.asarray(spans.field("stop")), len(data)), -1)
@@ -197,6 +190,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+_NO_SPANS = pa.array([], _SPANS.value_type)
 _CUT_TYPE = "doc_id long, kept binary, removed array<struct<start:bigint,stop:bigint>>"
 
 
@@ -212,7 +206,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     blocks = stored(docs.select("key", "text").mapInArrow(_first_blocks, _BLOCK_TYPE), "blocks")
-    spans = None
+    spans, texts = None, docs.select("key", "text")
     for size, smaller in zip(BLOCKS, (*BLOCKS[1:], None), strict=True):
         compared = _compared(blocks)
         stop = F.col("at") + SPAN
@@ -220,13 +214,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         spans = found if spans is None else spans.union(found)
         if smaller:
             lists = compared.where("split").groupBy("key").agg(F.collect_set(F.struct("at", "first", "last", "many")).alias("blocks"))
-            open_texts = _with_lists(docs.select("key", "text"), stored(lists, "open"))
+            open_texts = stored(texts.join(lists, "key"), "open")
             blocks = stored(open_texts.select("key", "text", "blocks").mapInArrow(_smaller_blocks(size, smaller), _BLOCK_TYPE), "blocks")
-    lists = stored(spans.groupBy("key").agg(F.collect_set("span").alias("spans")), "spans")
-    cut = _with_lists(docs, lists).select("doc_id", "text", "spans").mapInArrow(_cut, _CUT_TYPE)
-    clean = docs.join(stored(lists.select("key"), "keys"), "key", "left_anti")
-    kept = F.coalesce("text", F.lit("")).cast("binary")
-    return cut.union(clean.select("doc_id", kept, F.array().cast("array<struct<start:bigint,stop:bigint>>")))
+            texts = open_texts.select("key", "text")  # what is still open lies in these
+    lists = spans.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    return docs.join(lists, "key", "left").select("doc_id", "text", "spans").mapInArrow(_cut, _CUT_TYPE)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -102,9 +102,9 @@ def ledger_dashboard(spark: SparkSession, root: str) -> DataFrame:
 def ledger_dashboard_v2(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE, version: int = 2) -> DataFrame:
     """An earlier ledger view: status from the stored code, month from the first date present.
 
-    An open entry (status 1) is late once its due date has passed. Version 2
-    counts an entry as realised when its status is 2 (paid); version 1 when it
-    has a payment date.
+    An open entry (status 1) is late once its due date has passed. An entry
+    counts as realised when it has a payment date; in version 2 also when its
+    status is 2 (paid).
     """
     if version not in (1, 2):
         raise ValueError(f"unknown ledger view version {version}")
@@ -113,7 +113,9 @@ def ledger_dashboard_v2(spark: SparkSession, root: str, as_of: dt.date = AS_OF_D
     for code, name in reversed(list(OLD_STATUS_NAMES.items())):
         sit = F.when(F.col("status") == code, F.lit(name)).otherwise(sit)
     late = (F.col("status") == 1) & F.coalesce(F.to_date("data") < F.lit(as_of), F.lit(False))
-    realised = (F.col("status") == 2) if version == 2 else F.col("data_pagto").isNotNull()
+    realised = F.col("data_pagto").isNotNull()
+    if version == 2:
+        realised = realised | (F.col("status") == 2)
     return led.select(
         "id",
         sit.alias("situacao"),

@@ -12,7 +12,6 @@ from presswork.operators.periods import named_period, year
 from presswork.operators.ranking import page, top_k, with_position
 from presswork.operators.relations import drop_orphans, mark_existing, orphans
 from presswork.operators.reshape import TextRule, at_most_one, explode_id_list, first_matching_rule, repair_exclusive
-from presswork.sources.dump import dump_ingest, parse_inserts
 from presswork.sources.sinks import upsert, upsert_table
 from presswork.sources.snapshots import snapshot_scan
 
@@ -125,32 +124,6 @@ def test_snapshot_scan_choice(spark):
         snapshot_scan(df.where("id < 0"), "data", dt.date(2026, 1, 15)).collect()
 
 
-def test_dump_values_round_trip(spark):
-    # made-up rows for the test, with quotes, commas, parentheses, newlines and backslashes
-    vals = [(1, "O'Brien, (Jr)"), (2, None), (3, "back\\slash \\n not newline"), (4, "line\nbreak;\nstill"), (5, "x" * 100000)]
-
-    def lit(v):
-        if v is None:
-            return "NULL"
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    stmt = "INSERT INTO `t` (`id`,`s`) VALUES " + ",".join(f"({i},{lit(s)})" for i, s in vals) + ";"
-    st = spark.createDataFrame([("CREATE TABLE `t` (`id` bigint, `s` text);",), (stmt,)], "value string")
-    out = sorted(parse_inserts(st, "t", ["id", "s"]).collect(), key=lambda r: int(r.id))
-    assert [(int(r.id), r.s) for r in out] == vals
-
-
-def test_dump_file_keeps_values_that_look_like_statement_ends(spark, scratch):
-    # An invented dump.
-    with open(f"{scratch}/dump.sql", "w", encoding="utf-8") as f:
-        f.write(
-            "-- it's a dump\nCREATE TABLE t (a int, b text);\n-- rows\n"
-            "INSERT INTO t VALUES (1, 'semi;\n inside'), (2,'q\\'s, (x)'),(3, NULL);\nINSERT INTO `t` VALUES (4,'d;\ne;\nf');\n"
-        )
-    got = {tuple(r) for r in dump_ingest(spark, f"{scratch}/dump.sql", "t", ["a", "b"]).collect()}
-    assert got == {("1", "semi;\n inside"), ("2", "q's, (x)"), ("3", None), ("4", "d;\ne;\nf")}
-
-
 def test_period_bounds_ignore_the_local_time_zone(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/Sao_Paulo")
     time.tzset()

@@ -208,7 +208,7 @@ def test_earlier_ledger_view(spark, root):
         late = e.status == 1 and e.data is not None and e.data.date() < AS_OF.date()
         g = got[e.id]
         assert (g.situacao, g.mes, g.is_atrasado, g.realizado) == (
-            sit, first.date().replace(day=1) if first else None, late, e.status == 2)
+            sit, first.date().replace(day=1) if first else None, late, e.status == 2 or e.data_pagto is not None)
 
 
 def test_first_dashboard_version(spark, root):

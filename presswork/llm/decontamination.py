@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.llm.storage import free_name
 from presswork.llm.words import Words, split_words, text_slices, word_ngrams
 
 SEED_WORDS = 3
@@ -184,7 +185,8 @@ def with_copies(docs: DataFrame, benchmark: DataFrame, column: str) -> DataFrame
 
 def without_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, all columns unchanged."""
-    return with_copies(docs, benchmark, "_copies_found").where(F.size("_copies_found") == 0).drop("_copies_found")
+    found = free_name(docs, "_copies_found")
+    return with_copies(docs, benchmark, found).where(F.size(found) == 0).drop(found)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType
 
 from presswork.llm.components import components
-from presswork.llm.storage import stored
+from presswork.llm.storage import free_name, stored
 from presswork.llm.words import mix, shingle_sets, text_slices
 
 WORDS = 5
@@ -277,19 +277,18 @@ def _close_pairs(members: pa.Table) -> pa.Table:
     return pa.table({"high": pa.array(high, pa.int64()), "low": pa.array(low, pa.int64())})
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """``docs`` written once, with a key ``_row`` of its own for every row."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+def _with_row(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` written once, with a key of its own for every row in the column ``row``."""
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
 
 
 def _row_groups(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, n_shingles, first) of every row of (_row, doc_id, text).
+    """(row, doc_id, n_shingles, first) of every row of (row, doc_id, text).
 
     ``first`` has the ``row`` and ``doc_id`` of the group's row of the smallest
     id; rows without id come last. It is null for a document without words.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("_row").alias("row"), "doc_id", "text")
     described = stored(docs.mapInArrow(_describe, "row long, doc_id long, n_shingles long, entity long, block int, counts binary"), "shingles")
     rows = described.where("block is null").select("row", "doc_id", "n_shingles", "entity")
     blocks = described.where("block is not null").select("block", "counts").groupBy("block").applyInArrow(_add_up, "block int, counts binary").collect()
@@ -316,7 +315,8 @@ def _row_groups(docs: DataFrame) -> DataFrame:
 
     known = shared.join(components(links), F.col("entity") == F.col("node"), "left")
     placed = stored(known.select("token", "entity", "size", "shared", F.coalesce("component", "entity").alias("group")), "grouped")
-    more = stored(_verified(_pairs_apart(placed, texts), texts), "links")
+    pairs = stored(_pairs_apart(placed, texts), "pairs")
+    more = stored(_verified(pairs, texts), "links")
     groups = components(links.union(more))
     members = named.join(groups, F.col("entity") == F.col("node"), "left").select("entity", "first", F.coalesce("component", "entity").alias("group"))
     smallest = members.groupBy("group").agg(F.min("first").alias("first"))
@@ -331,7 +331,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     without words has an empty set and a group of its own. Rows without id take
     part but name no group, unless all of it is without ids.
     """
-    found = _row_groups(_with_row(docs.select("doc_id", "text")))
+    found = _row_groups(_with_row(docs.select("doc_id", "text"), "row").select("row", "doc_id", "text"))
     return found.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
@@ -345,6 +345,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
     Ids may be missing or repeated. A document without words is a group of its own.
     """
-    keyed = _with_row(docs)
-    kept = _row_groups(keyed).where("first is null or first.row = row").select(F.col("row").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "_row")
+    keyed = _with_row(docs, row)
+    groups = _row_groups(keyed.select(F.col(row).alias("row"), "doc_id", "text"))
+    kept = groups.where("first is null or first.row = row").select(F.col("row").alias(row))
+    return keyed.join(kept, row, "left_semi").select(docs.columns)

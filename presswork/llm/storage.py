@@ -9,6 +9,18 @@ from pyspark.sql import DataFrame
 from presswork.session import work_dir
 
 
+# Spark removes the shuffle files of a query when it ends, not when its plan is forgotten.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def new_folder(spark, label: str) -> str:
     """A folder name under the shared work folder that no other run uses."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
@@ -18,8 +30,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet and read back.
 
     Several readers then share one computation, and a lost executor re-reads
-    files instead of recomputing the plan behind them.
+    files instead of recomputing the plan behind them. The shuffle files of the
+    computation are removed once the table is written.
     """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = new_folder(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

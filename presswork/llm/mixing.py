@@ -2,9 +2,11 @@
 
 Every source gets a target size. A document is taken once for each whole time
 that the target holds its source (certain copies), and once more if it is drawn
-for the remaining fraction. For the draw, documents are ranked by the odds of a
-random number divided by their inclusion odds, and the lowest are taken until
-the source's target is met, so each source's size is fixed, not just expected.
+for the remaining fraction. Long documents are somewhat likelier to be drawn,
+as they have more context to learn from. For the draw, documents are ranked by
+the odds of a random number divided by their inclusion odds, and the lowest are
+taken until the source's target is met, so each source's size is fixed, not just
+expected.
 The random number is a hash of the document, so reruns agree.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presswork.llm.storage import stored
+from presswork.llm.storage import free_name, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -50,17 +52,36 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most
     return found.select("source", "source_size", F.least("limit", F.coalesce(F.col("own") * F.col("weight"), "limit")).alias("target"))
 
 
+def _pull(rows: DataFrame) -> DataFrame:
+    """Add ``_pull`` to rows of (source, size), from -1 to 1: how much likelier a document is drawn for its size.
+
+    Weighted by size, it is 0 on average in every source, so that the expected
+    size of a draw is that of equal probabilities.
+    """
+    own = lambda table: F.col("source").eqNullSafe(F.col(table))
+    means = rows.groupBy(F.col("source").alias("_a")).agg(F.avg("size").alias("_mean"))
+    long = F.when(F.col("size") > 0, F.col("size") / (F.col("size") + F.col("_mean"))).otherwise(F.lit(0.0))
+    marked = rows.join(means, own("_a")).withColumn("_long", long)
+    total = F.sum("size")
+    usual = marked.groupBy(F.col("source").alias("_b")).agg(F.when(total > 0, F.sum(F.col("size") * F.col("_long")) / total).otherwise(F.lit(0.0)).alias("_usual"))
+    return marked.join(usual, own("_b")).withColumn("_pull", F.col("_long") - F.col("_usual")).drop("_a", "_b", "_mean", "_long", "_usual")
+
+
 def pareto_copies(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Add ``copies`` to ``rows`` of (source, size, draw): how often the mix takes each.
 
-    ``draw`` is a number between 0 and 1, both excluded.
+    ``draw`` is a number between 0 and 1, both excluded. Where a source is drawn
+    for a fraction f, a document's inclusion probability is f + f (1 - f) times
+    its pull, which always lies between 0 and 1.
     """
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = targets.select(
         F.col("source").alias("_source"), "source_size", "target", F.floor(ratio).alias("_whole"), (ratio - F.floor(ratio)).alias("_odd")
     )
-    known = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    odds = F.col("draw") / (1 - F.col("draw")) / (F.col("_odd") / (1 - F.col("_odd")))
+    known = _pull(rows).join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    out = (1 - F.col("_odd")) * (1 - F.col("_odd") * F.col("_pull"))
+    included = F.col("_odd") * (1 + (1 - F.col("_odd")) * F.col("_pull"))
+    odds = F.col("draw") / (1 - F.col("draw")) * out / included
     ranked = known.withColumn("_rank", F.when(F.col("_odd") > 0, odds).otherwise(F.col("draw")))
     ranked = ranked.withColumn("_piece", F.floor(F.lit(PIECES) * F.col("_rank") / (1 + F.col("_rank"))).cast("int"))
     sizes = ranked.groupBy(F.col("source").alias("_source"), F.col("_piece").alias("_at")).agg(F.sum("size").alias("_sum"))
@@ -73,7 +94,7 @@ def pareto_copies(rows: DataFrame, targets: DataFrame) -> DataFrame:
     middle = F.col("_start") + F.col("_upto") - F.col("size") / 2  # a document is in if most of it fits
     drawn = (F.col("_odd") > 0) & (middle <= F.col("target") - F.col("_whole") * F.col("source_size"))
     copies = (F.col("_whole") + drawn.cast("int")).cast("int")
-    return placed.withColumn("copies", copies).drop("_whole", "_odd", "_rank", "_piece", "_source", "_at", "_start", "_upto")
+    return placed.withColumn("copies", copies).drop("_pull", "_whole", "_odd", "_rank", "_piece", "_source", "_at", "_start", "_upto")
 
 
 def _draw(seed: int) -> Column:
@@ -99,6 +120,7 @@ def mix_documents(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
 
 def mixed(docs: DataFrame, seed: int = 1) -> DataFrame:
     """The mix itself: every document as often as it is taken, all columns unchanged."""
-    keys = _mixed(docs, seed).where("copies > 0").groupBy("draw").agg(F.max("copies").alias("_copies"))
-    taken = docs.withColumn("_draw", _draw(seed)).join(keys, F.col("_draw") == F.col("draw"))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    draw, copies, copy = (free_name(docs, name) for name in ("_draw", "_copies", "_copy"))
+    keys = _mixed(docs, seed).where("copies > 0").groupBy(F.col("draw").alias(draw)).agg(F.max("copies").alias(copies))
+    taken = docs.withColumn(draw, _draw(seed)).join(keys, draw)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)

@@ -26,7 +26,7 @@ REFERENCE_WORDS = "commit|revision|sha1|sha256|md5|checksum|digest|hash|uuid|gui
 NAMED = (
     rf"""(?<=[=:]\s{{0,3}}["']?)(?<=(?i:(?<![a-z])(?:{CREDENTIAL_WORDS}))["']?\s{{0,3}}[=:]\s{{0,3}}["']?)"""
     rf"""(?!(?i:[\w-]{{0,30}}(?:{CREDENTIAL_WORDS}))["']?\s{{0,3}}[=:])"""
-    r"""(?:(?<=")[^"\n]{1,200}(?=")|(?<=')[^'\n]{1,200}(?=')|(?!["'])(?:(?!&\w+=)\S){0,200}[^\s,;.)\]}"'>])"""
+    r"""(?:(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?!["'])(?:(?!&\w+=)\S)*[^\s,;.)\]}"'>])"""
 )
 CANDIDATE = f"(?:{NAMED}|{KEY})"
 # Frequent parts of names, hosts, files and placeholders.

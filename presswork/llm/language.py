@@ -14,6 +14,7 @@ where wrong predictions outnumber right ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.llm.storage import free_name
 from presswork.llm.words import CHUNK_BYTES, text_bytes, text_slices
 
 BUCKETS = 1 << 16
 GRAMS = (3, 4)
+SHORT = 60  # characters of the short texts to learn from
 UNKNOWN = "und"
 
 
@@ -59,14 +62,19 @@ def _subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found)[order], np.searchsorted(owners[order], np.arange(len(texts) + 1))
 
 
-def _mean_rows(table: np.ndarray, index: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mean of the table rows that each text's subwords point to; zero without subwords."""
-    counts = np.diff(bounds)
-    out = np.zeros((len(counts), table.shape[1]))
-    full = np.flatnonzero(counts)
+def _mean_rows(table: np.ndarray, index: np.ndarray, bounds: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
+    """Mean of the table rows that each text's subwords point to; zero without subwords.
+
+    ``times`` says how often each subword counts; without it, once.
+    """
+    out = np.zeros((len(bounds) - 1, table.shape[1]))
+    full = np.flatnonzero(np.diff(bounds))
     if len(full):
+        starts = bounds[:-1][full]
+        total = np.diff(bounds)[full] if times is None else np.add.reduceat(times, starts)
         for k in range(table.shape[1]):
-            out[full, k] = np.add.reduceat(table[:, k][index], bounds[:-1][full], dtype=np.float64) / counts[full]
+            values = table[:, k][index] if times is None else table[:, k][index] * times
+            out[full, k] = np.add.reduceat(values, starts, dtype=np.float64) / total
     return out
 
 
@@ -83,65 +91,67 @@ class LanguageModel:
     temperature: float = 1.0
     reject_below: float = 0.0
 
-    def logits(self, texts: pa.Array) -> np.ndarray:
-        return _mean_rows(self.scores, *_subwords(texts)) + self.bias
+    def logits(self, *subwords: np.ndarray) -> np.ndarray:
+        return _mean_rows(self.scores, *subwords) + self.bias
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of each text's language and its calibrated confidence."""
-        p = _softmax(self.logits(texts) / self.temperature)
+        p = _softmax(self.logits(*_subwords(texts)) / self.temperature)
         best = p.argmax(axis=1)
         return best, p[np.arange(len(p)), best]
 
 
-def train(texts: list[str], langs: list[str], dim: int = 12, epochs: int = 12, rate: float = 0.6, seed: int = 7) -> LanguageModel:
-    """Fit the model on labelled texts; a fifth of them calibrate its confidence.
+@dataclass
+class Sample:
+    """A labelled text as its different subwords and how often it has each."""
 
-    Each text is used whole and as a short cut from its middle, so that short
-    texts are predicted and calibrated as well as long ones.
-    """
-    languages = sorted(set(langs))
+    lang: str
+    index: np.ndarray
+    times: np.ndarray
+
+
+def _joined(samples: list[Sample], rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The subwords of some samples, their bounds and how often they count."""
+    some = [samples[i] for i in rows]
+    bounds = np.cumsum([0, *(len(s.index) for s in some)])
+    return np.concatenate([s.index for s in some]).astype(np.int64), bounds, np.concatenate([s.times for s in some]).astype(np.float64)
+
+
+def train(texts: list[tuple[Sample, ...]], dim: int = 12, epochs: int = 12, rate: float = 0.6, seed: int = 7) -> LanguageModel:
+    """Fit the model on the samples of labelled texts; a fifth of the texts calibrate its confidence."""
+    languages = sorted({s.lang for text in texts for s in text})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
-    held = set(order[: len(texts) // 5].tolist()) if len(texts) >= 50 else set()
-
-    def samples(rows):
-        out = []
-        for i in rows:
-            t = texts[i]
-            mid = len(t) // 2
-            out += [(t[:2000], languages.index(langs[i])), (t[mid : mid + 60], languages.index(langs[i]))]
-        return pa.array([x for x, _ in out], pa.large_string()), np.array([y for _, y in out], np.int64)
-
-    index_text, y = samples([i for i in order if i not in held])
-    index, bounds = _subwords(index_text)
+    n_held = len(texts) // 5 if len(texts) >= 50 else 0
+    held, samples = ([s for i in part for s in texts[i]] for part in (np.sort(order[:n_held]), order[n_held:]))
+    label = {name: k for k, name in enumerate(languages)}
+    y = np.array([label[s.lang] for s in samples])
     emb = rng.normal(0, 0.1, (BUCKETS, dim))
     weight, bias = np.zeros((dim, len(languages))), np.zeros(len(languages))
-    counts = np.maximum(np.diff(bounds), 1)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(len(y)), max(1, len(y) // 32)):
-            rows = [index[bounds[i] : bounds[i + 1]] for i in batch]
-            flat = np.concatenate(rows)
-            own = np.repeat(np.arange(len(batch)), [len(r) for r in rows])
-            spread = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
-            hidden = _mean_rows(emb, flat, spread)
+            flat, spread, times = _joined(samples, batch)
+            own = np.repeat(np.arange(len(batch)), np.diff(spread))
+            hidden = _mean_rows(emb, flat, spread, times)
             error = _softmax(hidden @ weight + bias)
             error[np.arange(len(batch)), y[batch]] -= 1
-            back = (error @ weight.T) / counts[batch][:, None]
+            back = (error @ weight.T) / np.maximum(np.bincount(own, times, len(batch)), 1)[:, None]
             weight -= step * hidden.T @ error
             bias -= step * error.sum(axis=0) / len(batch)
-            np.subtract.at(emb, flat, 8 * step * back[own])
+            np.subtract.at(emb, flat, 8 * step * back[own] * times[:, None])
     model = LanguageModel(languages, (emb @ weight).astype(np.float32), bias)
     if held:
-        model.temperature, model.reject_below = _calibrate(model, *samples(sorted(held)))
+        logits = model.logits(*_joined(held, range(len(held))))
+        model.temperature, model.reject_below = _calibrate(logits, np.array([label[s.lang] for s in held]))
     return model
 
 
-def _calibrate(model: LanguageModel, texts: pa.Array, y: np.ndarray) -> tuple[float, float]:
+def _calibrate(logits: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """The temperature of least log loss, and the confidence below which errors outnumber hits."""
-    logits, rows = model.logits(texts), np.arange(len(y))
+    rows = np.arange(len(y))
     loss = {t: -np.log(_softmax(logits / t)[rows, y] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
     temperature = min(loss, key=loss.get)
     p = _softmax(logits / temperature)
@@ -152,20 +162,39 @@ def _calibrate(model: LanguageModel, texts: pa.Array, y: np.ndarray) -> tuple[fl
     return float(temperature), reject
 
 
+def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counted subwords of each whole text and of a short cut from its middle."""
+    for batch in batches:
+        for a, b in text_slices(batch.column(0), CHUNK_BYTES // 2):
+            some = batch.column(0)[a:b]
+            cuts = pa.array([t[len(t) // 2 :][:SHORT] for t in some.to_pylist()], pa.string())
+            columns = [batch.column(1)[a:b]]
+            for texts in (some, cuts):
+                index, bounds = _subwords(texts)
+                counted = [np.unique(index[i:j], return_counts=True) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+                columns += [pa.array([c[k].astype(kind).tobytes() for c in counted], pa.binary()) for k, kind in ((0, np.uint16), (1, np.uint32))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "whole", "whole_times", "short", "short_times"])
+
+
 def fit(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
     """Train on about ``per_language`` rows of each language of (doc_id, text, lang).
 
     The rows are picked by a hash of their id and text, so reruns pick the same
-    ones; null labels and texts are left out. The driver holds the first 4000
-    characters of the sampled texts only.
+    ones; null labels and texts are left out. Each text is used whole and as a
+    short cut from its middle, so that short texts are predicted and calibrated
+    as well as long ones. Tasks count the subwords; the Spark driver holds only
+    these counts, at most ``BUCKETS`` for a text of any length.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    draw = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 200)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = known.join(sizes, "lang").where(draw * F.col("n") < per_language)
-    rows = picked.select(F.substring("text", 1, 4000).alias("text"), "lang").collect()
-    rows.sort()
-    return train([r.text for r in rows], [r.lang for r in rows])
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()  # one row for each class of the model
+    if not sizes:
+        return train([])
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, per_language / r.n)])[F.col("lang")]
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    kinds = "lang string, whole binary, whole_times binary, short binary, short_times binary"
+    rows = known.where(draw < share).select("text", "lang").mapInArrow(_count_subwords, kinds).collect()
+    sample = lambda lang, index, times: Sample(lang, np.frombuffer(index, np.uint16), np.frombuffer(times, np.uint32))
+    return train([(sample(r[0], r[1], r[2]), sample(r[0], r[3], r[4])) for r in sorted(rows)])
 
 
 def language_of(text: Column | str, model: LanguageModel, spark: SparkSession) -> Column:
@@ -215,6 +244,6 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language the model accepts, all columns unchanged."""
-    found = "_language_found"
+    found = free_name(docs, "_language_found")
     marked = docs.withColumn(found, language_of("text", model, docs.sparkSession))
     return marked.where(~F.col(found)["rejected"]).drop(found)

@@ -76,6 +76,41 @@ def to_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     return F.translate(digits, ",", ".").try_cast(f"decimal({precision},{scale})")
 
 
+def _number_marks(c: Column | str) -> Column:
+    return F.regexp_replace(_col(c).cast("string"), r"[^0-9.,\-]", "")
+
+
+def has_open_mark(c: Column | str) -> Column:
+    """True for numbers such as '1.234', whose only mark may separate thousands or decimals."""
+    return F.coalesce(_number_marks(c).rlike(r"^-?[1-9][0-9]{0,2}[.,][0-9]{3}$"), F.lit(False))
+
+
+def decimal_mark(c: Column | str) -> Column:
+    """The decimal mark, ',' or '.', that a number's text proves; NULL when it proves none.
+
+    Of two different marks the last one is the decimal mark. A mark that is
+    repeated separates thousands, so the other one is. A single mark is the
+    decimal mark unless exactly one group of three digits follows it.
+    """
+    s = _number_marks(c)
+    commas, points = F.regexp_count(s, F.lit(",")), F.regexp_count(s, F.lit(r"\."))
+    last = F.regexp_extract(s, r"([.,])[^.,]*$", 1)
+    repeated = F.when(commas > 1, ".").otherwise(",")
+    one_kind = F.when(commas + points > 1, repeated).when(~has_open_mark(c), last)
+    return F.when(commas + points > 0, F.when((commas > 0) & (points > 0), last).otherwise(one_kind))
+
+
+def to_decimal_by_mark(c: Column | str, mark: Column, precision: int = 18, scale: int = 2) -> Column:
+    """Decimal of text that may separate thousands: '1.234,56' gives 1234.56.
+
+    ``mark`` is the decimal mark of texts that prove none themselves; where it
+    is NULL too, a comma or point is read as the decimal mark.
+    """
+    s, own = _number_marks(c), F.coalesce(decimal_mark(c), mark)
+    plain = F.when(own == ",", F.translate(s, ",.", ".")).when(own == ".", F.translate(s, ",", "")).otherwise(F.translate(s, ",", "."))
+    return plain.try_cast(f"decimal({precision},{scale})")
+
+
 def to_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """Decimal amount that is never NULL or negative (those become 0)."""
     d = to_decimal(c, precision, scale)

@@ -59,6 +59,17 @@ def repair_mojibake(c: Column) -> Column:
     return F.when(c.rlike(MOJIBAKE_HINT), F.coalesce(latin1_reread(c), c)).otherwise(c)
 
 
+def repair_mojibake_lossy(c: Column) -> Column:
+    """Undo UTF-8 that was read as latin1, also where some of it is damaged beyond repair.
+
+    Characters without a latin1 byte and bytes that are no UTF-8 are dropped,
+    so 'SÃO JoÃ£o' gives 'SO João'. A text of which nothing would be left stays.
+    """
+    bytes_left = F.encode(F.regexp_replace(c, r"[^\x00-\xff]", ""), "ISO-8859-1").cast("string")
+    read = F.replace(F.make_valid_utf8(bytes_left), F.lit("\uFFFD"), F.lit(""))
+    return F.when(c.rlike(MOJIBAKE_HINT) & (read != ""), read).otherwise(c)
+
+
 def mojibake_repaired(c: Column) -> Column:
     """True when :func:`repair_mojibake` changes the value."""
     return F.coalesce(c.rlike(MOJIBAKE_HINT) & latin1_reread(c).isNotNull() & (latin1_reread(c) != c), F.lit(False))

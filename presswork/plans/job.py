@@ -10,6 +10,7 @@ successful run is published.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from presswork.plans.finance import precheck_ledger
 from presswork.plans.migrate import Migration
 from presswork.plans.quality import precheck_customers
 from presswork.session import work_dir
-from presswork.sources.sinks import RunFolder, error_events, error_log_sink, new_run_id
+from presswork.sources.sinks import RunFolder, error_events, error_log_sink, new_run_id, write_tables
 
 RUN_SCHEMA = "id string, started_at timestamp, finished_at timestamp, status string, row_counts map<string,bigint>"
 
@@ -90,25 +91,18 @@ def _load_snapshot(spark: SparkSession, raw_root: str, out_root: str, run: str,
         record_run(spark, runs_path, run, started, "failed")
         return spark.createDataFrame([], REPORT_SCHEMA)
     stage_shared_frames(m, RunFolder(spark, f"{out_root}/_staging", run))
-    report = []
-    rejected_total = 0
-    for name, (acc, rej) in target_tables(m).items():
-        if only is not None and name not in only:
-            continue
-        path = f"{out_root}/{name}/snapshot={run}"
-        acc.write.mode("errorifexists").parquet(path)
-        n_acc = spark.read.parquet(path).count()
-        n_rej = 0
-        if rej is not None:
-            qpath = f"{out_root}/_quarantine/snapshot={run}/{name}"
-            rej.write.mode("errorifexists").parquet(qpath)
-            q = spark.read.parquet(qpath)
-            n_rej = q.count()
-            error_log_sink(error_events(q, run, name), f"{out_root}/_error_log")
-        rejected_total += n_rej
-        if name == "status_history":  # re-delivered copies are left out too, but are no errors
-            n_rej = m.snap.order_history.count() - n_acc
-        report.append((name, n_acc, n_rej, path))
+    targets = {name: pair for name, pair in target_tables(m).items() if only is None or name in only}
+    loaded = {name: f"{out_root}/{name}/snapshot={run}" for name in targets}
+    refused = {name: f"{out_root}/_quarantine/snapshot={run}/{name}" for name, (_, rej) in targets.items() if rej is not None}
+    rows = write_tables({loaded[t]: targets[t][0] for t in targets} | {refused[t]: targets[t][1] for t in refused})
+    events = [error_events(spark.read.parquet(path), run, name) for name, path in refused.items()]
+    if events:
+        error_log_sink(reduce(DataFrame.unionByName, events), f"{out_root}/_error_log")
+    rejected_total = sum(rows[path] for path in refused.values())
+    rejected = {name: rows[refused[name]] if name in refused else 0 for name in targets}
+    if "status_history" in targets:  # re-delivered copies are left out too, but are no errors
+        rejected["status_history"] = m.snap.order_history.count() - rows[loaded["status_history"]]
+    report = [(name, rows[path], rejected[name], path) for name, path in loaded.items()]
     status = "success" if checks and rejected_total == 0 else "failed"
     record_run(spark, runs_path, run, started, status, {t: a for t, a, _, _ in report})
     if status == "success":

@@ -13,9 +13,10 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LINEAGE_PREFIX = "__"
@@ -27,6 +28,23 @@ def append_load(df: DataFrame, path: str) -> None:
     df.select(*keep).write.mode("append").parquet(path)
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a new folder and return its number of rows, counted while they are written."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return written.get["rows"]
+
+
+def write_tables(tables: dict[str, DataFrame], at_once: int = 4) -> dict[str, int]:
+    """Write independent tables, keyed by their new folder, a few at a time; returns their row counts.
+
+    The small tables then fill the executors that the last tasks of a large one
+    leave idle. If a table fails, the others still end before the error is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(tables, pool.map(write_counted, tables.values(), tables), strict=True))
+
+
 def upsert(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Merge by key: keys present in ``incoming`` take its row whole, others keep ``current``.
 
@@ -102,10 +120,8 @@ def full_refresh(
     plan = [(t, "skip_protected" if t in protected else ("plan" if dry_run or not confirm else "replace")) for t in names]
     rows: dict[str, int] = {}
     if not dry_run and confirm:
-        for t in chosen:
-            path = f"{target_root}/{t}/snapshot={run}"
-            tables[t].write.mode("errorifexists").parquet(path)
-            rows[t] = spark.read.parquet(path).count()
+        written = write_tables({f"{target_root}/{t}/snapshot={run}": tables[t] for t in chosen})
+        rows = dict(zip(chosen, written.values(), strict=True))
         failed = [t for t in chosen if rows[t] < min_rows]
         if failed:
             plan = [(t, "failed_check" if t in failed else a) for t, a in plan]

@@ -45,8 +45,8 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     coded = pa.array(keys).dictionary_encode()
     found = np.asarray(coded.dictionary)
     order = np.argsort(found)
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
     return found[order], rank[np.asarray(coded.indices)]
 
 
@@ -77,13 +77,15 @@ def contents(texts: pa.Array) -> Contents:
     kept[space], data[space] = True, 32
     size = np.bincount(word_text, w.end - w.start, len(texts)).astype(np.int64) + np.maximum(w.counts - 1, 0)
     symbols = np.insert(data[kept], np.cumsum(size), END)
+    words = _distinct(w.hashes())
+    del w, data, edges, kept, space  # a block's steps take many times the memory of its texts
     steps, inside = symbols.astype(np.uint64), np.ones(len(symbols), bool)
     for k in range(1, DEPTH + 1):
         before = np.zeros_like(symbols)
         before[k:] = symbols[:-k]
         inside &= before != END
-        steps |= (before * inside).astype(np.uint64) << np.uint64(8 * k)
-    return Contents(*_distinct(w.hashes()), word_text, *_distinct(steps), np.repeat(np.arange(len(texts)), size + 1))
+        steps.view(np.uint8).reshape(-1, 8)[:, k] = before * inside
+    return Contents(*words, word_text, *_distinct(steps), np.repeat(np.arange(len(texts), dtype=np.int32), size + 1))
 
 
 @dataclass

@@ -26,18 +26,22 @@ def new_folder(spark, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, settings: dict[str, str] | None = None) -> DataFrame:
     """``df`` written once as Parquet and read back.
 
     Several readers then share one computation, and a lost executor re-reads
     files instead of recomputing the plan behind them. The shuffle files of the
-    computation are removed once the table is written.
+    computation are removed once the table is written. ``settings`` of the
+    session hold for this computation only.
     """
     path, conf = new_folder(df.sparkSession, label), df.sparkSession.conf
-    before = conf.get(CLEANUP, "false")
-    conf.set(CLEANUP, "true")
+    wanted = {CLEANUP: "true"} | (settings or {})
+    before = {name: conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            conf.set(name, value)
         df.write.parquet(path)
     finally:
-        conf.set(CLEANUP, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
     return df.sparkSession.read.schema(df.schema).parquet(path)

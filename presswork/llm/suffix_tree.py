@@ -281,7 +281,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     told = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias("answers"))
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     full = asked.where("bucket is null").select("block", "texts").join(told, "block").select("texts", "answers")
-    return full.mapInArrow(_finish(n + ends, v + (ends > 0), ends, buckets), kinds)
+    scores = full.mapInArrow(_finish(n + ends, v + (ends > 0), ends, buckets), kinds)
+    return stored(scores, "scores", {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})  # a row is a whole block
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,7 @@ def test_migrated_tables_have_no_slow_operators(spark, small):
 def test_consistency_gates_use_subqueries_not_joins(spark, small):
     plan = plan_text(consistency.report_consistency(spark, small))
     assert "Subquery" in plan and not [op for op in FORBIDDEN if op in plan]
+
+
+def test_history_rows_are_checked_against_hashed_parents_without_a_sort(spark, small):
+    assert plan_text(Migration.of(spark, small).history).count("ShuffledHashJoin") == 2

@@ -51,3 +51,7 @@ def test_consistency_gates_use_subqueries_not_joins(spark, small):
 
 def test_history_rows_are_checked_against_hashed_parents_without_a_sort(spark, small):
     assert plan_text(Migration.of(spark, small).history).count("ShuffledHashJoin") == 2
+
+
+def test_latest_status_keeps_no_sorted_history(spark, small):
+    assert "SortAggregate" not in plan_text(orders.current_order_status(spark, small))

@@ -55,3 +55,7 @@ def test_history_rows_are_checked_against_hashed_parents_without_a_sort(spark, s
 
 def test_latest_status_keeps_no_sorted_history(spark, small):
     assert "SortAggregate" not in plan_text(orders.current_order_status(spark, small))
+
+
+def test_counts_by_current_status_keep_no_sorted_history(spark, small):
+    assert "SortAggregate" not in plan_text(orders.orders_by_current_status(spark, small))

@@ -50,6 +50,15 @@ def test_a_stay_goes_on_over_days_and_ends_at_the_next_status(spark):
     assert sorted((r.status_id, r.hours) for r in finished_stays(status_changes(df)).collect()) == [(1, 49.0), (2, 47.0)]
 
 
+def test_timelines_can_be_told_apart_by_legacy_ids(spark):
+    day = dt.datetime(2025, 3, 1, 12)
+    # made-up history of order 7: its own rows and those of line 8, which stays in status 1 until the third day
+    rows = [(1, None, 0, 1), (2, None, 5, 2), (3, 8, 0, 1), (4, 8, 24, 1), (5, 8, 48, 3), (6, 8, 50, 1), (7, 8, 51, 2)]
+    df = spark.createDataFrame([(7, item, s, day + dt.timedelta(hours=h), i) for i, item, h, s in rows],
+                               "pedido_id bigint, item_id bigint, status_id int, created_at timestamp_ntz, _raw_id bigint")
+    assert sorted((r.status_id, r.hours) for r in finished_stays(status_changes(df)).collect()) == [(1, 1.0), (1, 5.0), (1, 48.0), (3, 2.0)]
+
+
 def test_key_rules_keep_one_copy_and_the_lowest_id(spark):
     # made-up rows: a repeated id, a shared value, blanks, and a row without id
     rows = [(1, " A "), (2, "a"), (2, "a"), (3, "b"), (4, " "), (5, None), (6, ""), (None, "b")]

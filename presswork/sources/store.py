@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from presswork.operators.changes import row_print
 from presswork.operators.relations import mark_existing
 from presswork.sources.sinks import new_run_id
 
@@ -43,6 +44,17 @@ def same_row(a: DataFrame, b: DataFrame) -> Column:
     return same
 
 
+def not_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Key and bucket of the incoming rows that are not stored as they are.
+
+    Rows are matched by key and fingerprint, so whole rows are never shuffled.
+    """
+    types = {f.name: f.dataType for f in stored.schema if f.name != "_bucket"}
+    whole = row_print([F.col(c).cast(t) for c, t in types.items()]).alias("_print")
+    ours, theirs = incoming.select(key, "_bucket", whole), stored.select(key, whole)
+    return ours.join(theirs, same_row(theirs, ours), "left_anti").select(key, "_bucket")
+
+
 class TableStore:
     """The tables under ``root``, as listed in its newest manifest version."""
 
@@ -107,7 +119,7 @@ class TableStore:
         gone = (incoming if gone is None else gone).select(key).where(F.lit(gone is not None)).withColumn("_bucket", _bucket(key, buckets))
         asked = [r[0] for r in incoming.select("_bucket").union(gone.select("_bucket")).distinct().collect()]
         stored = self._rows(parts, asked)
-        new = incoming.join(stored, same_row(incoming, stored), "left_anti")
+        new = not_stored(incoming, stored, key)
         gone = gone.join(stored.select(key), key, "left_semi").select(key, "_bucket")
         written = sorted(r[0] for r in new.select("_bucket").union(gone.select("_bucket")).distinct().collect())
         if not written:

@@ -4,7 +4,7 @@ import pytest
 
 from presswork.operators.changes import changed_rows
 from presswork.plans.incremental import load_changes
-from presswork.sources.store import Reference, TableStore, refresh_together
+from presswork.sources.store import Reference, TableStore, not_stored, refresh_together
 
 
 def table(spark, rows):
@@ -68,3 +68,10 @@ def test_refresh_that_leaves_orphans_publishes_nothing(spark, scratch):
     assert not refresh_together(store, new, check, known, dry_run=True).first().published and store.state()[0] == version
     assert refresh_together(store, new, check, known).first().published
     assert rows_of(store.read("lines")) == [(11, 2), (13, 99), (15, 3)] and store.read("orders").count() == 2
+
+
+def test_new_rows_are_found_without_carrying_whole_rows(spark):
+    stored = spark.createDataFrame([(1, "a", None), (2, None, "b"), (3, "c", "d")], "id bigint, x string, y string").selectExpr("*", "0 _bucket")
+    incoming = spark.createDataFrame([(1, "a", None), (2, "b", None), (4, "c", "d")], "id int, x string, y string").selectExpr("*", "0 _bucket")
+    found = not_stored(incoming, stored, "id")
+    assert found.columns == ["id", "_bucket"] and sorted(r.id for r in found.collect()) == [2, 4]

@@ -96,6 +96,16 @@ class TableStore:
         rows = [(version, t, p.path, p.key, p.buckets, list(p.held), p.schema) for t, parts in tables.items() for p in parts]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
 
+    def branch(self, root: str) -> TableStore:
+        """A new store under ``root`` that starts with the tables published here.
+
+        Written folders never change, so the new store lists them and copies
+        nothing; what is changed in one store later is not seen in the other.
+        """
+        new = TableStore(self.spark, root, self.rows_per_bucket)
+        new._publish(1, self.state()[1])
+        return new
+
     def replace(self, tables: dict[str, DataFrame], key: str = "id") -> None:
         """Replace the given tables together; the others stay as they are."""
         version, now = self.state()

@@ -75,3 +75,12 @@ def test_new_rows_are_found_without_carrying_whole_rows(spark):
     incoming = spark.createDataFrame([(1, "a", None), (2, "b", None), (4, "c", "d")], "id int, x string, y string").selectExpr("*", "0 _bucket")
     found = not_stored(incoming, stored, "id")
     assert found.columns == ["id", "_bucket"] and sorted(r.id for r in found.collect()) == [2, 4]
+
+
+def test_a_branch_starts_with_the_same_tables_and_goes_its_own_way(spark, scratch):
+    first = TableStore(spark, f"{scratch}/first")
+    first.replace({"t": spark.range(5)})
+    branch = first.branch(f"{scratch}/branch")
+    assert branch.read("t").count() == 5 and branch.state()[1] == first.state()[1]
+    branch.replace({"t": spark.range(2)})
+    assert (first.read("t").count(), branch.read("t").count()) == (5, 2)

@@ -250,10 +250,10 @@ def read_dump(spark: SparkSession, path: str, work: str) -> DataFrame:
     ends = lines.mapInArrow(_ends, "file string, block long, start binary, end binary, header binary, fresh boolean").collect()
     starts = spark.sparkContext.broadcast(block_starts(ends))
     base = f"{work}/dump-{new_run_id()}"
-    lines.mapInArrow(_entries(starts), _ENTRY_TYPE).write.partitionBy("kind", "tabela").parquet(f"{base}/blocks")
+    lines.mapInArrow(_entries(starts), _ENTRY_TYPE).write.partitionBy("kind", "tabela").parquet(f"{base}/blocks", compression="zstd")
     found = spark.read.schema(_ENTRY_TYPE).parquet(f"{base}/blocks")
     parts = found.where(F.col("kind") == "part").groupBy("file", "block").agg(F.array_sort(F.collect_list(F.struct("n", "header", "part"))).alias("parts"))
-    parts.mapInArrow(_joined, _ENTRY_TYPE).write.partitionBy("kind", "tabela").parquet(f"{base}/joined")
+    parts.mapInArrow(_joined, _ENTRY_TYPE).write.partitionBy("kind", "tabela").parquet(f"{base}/joined", compression="zstd")
     return found.where(F.col("kind") != "part").unionByName(spark.read.schema(_ENTRY_TYPE).parquet(f"{base}/joined"))
 
 
@@ -301,7 +301,7 @@ def restore_dump(spark: SparkSession, path: str, target: str) -> DataFrame:
     entries = read_dump(spark, path, f"{target}/_work")
     columns = table_columns(entries)
     with ThreadPoolExecutor(4) as pool:
-        write = lambda t: table_rows(entries, t, columns[t]).write.mode("errorifexists").parquet(f"{target}/{t}.parquet")
+        write = lambda t: table_rows(entries, t, columns[t]).write.mode("errorifexists").parquet(f"{target}/{t}.parquet", compression="zstd")
         list(pool.map(write, columns))
     stored = [
         spark.read.parquet(f"{target}/{t}.parquet").select(F.lit(t).alias("tabela"), F.col(f"`{c[0]}`").alias("id"), F.array(*[F.col(f"`{x}`") for x in c]).alias("valores"))

@@ -78,3 +78,10 @@ def test_states_between_lines():
     assert end_state(b"x /* y", b"") == b"/*"
     assert end_state(b"y */ 'z' # '", b"/*") == b""
     assert end_state(b"5 - 3 / 2 'a''", b"") == b"'"
+
+
+def test_restored_tables_are_packed_tightly(spark, scratch):
+    with open(f"{scratch}/packed.sql", "w") as f:
+        f.write("CREATE TABLE t (a int);\nINSERT INTO t VALUES (1), (2);\n")
+    restored = restore_dump(spark, f"{scratch}/packed.sql", f"{scratch}/packed")
+    assert restored.count() == 2 and all(f.endswith(".zstd.parquet") for f in restored.inputFiles())

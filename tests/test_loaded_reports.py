@@ -126,3 +126,14 @@ def test_stored_reports_equal_the_queries(spark, small):
     pnl = finance.monthly_pnl(spark, small).agg(F.count(F.lit(1)), F.sum("resultado")).first()
     assert (report["monthly_pnl"].linhas, report["monthly_pnl"].controle) == tuple(pnl)
     assert set(report) == set(standing.STANDING_REPORTS)
+
+
+def test_frames_materialized_together_are_read_from_their_copies(spark, small):
+    m, written = Migration.of(spark, small), {}
+
+    def write(name, df):
+        written[name] = df.limit(1)
+        return written[name]
+
+    m.materialize_together(("coupons", "categories"), write)
+    assert set(written) == {"coupons", "categories"} and m.coupons is written["coupons"] and m.categories is written["categories"]

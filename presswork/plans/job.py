@@ -43,10 +43,11 @@ def target_tables(m: Migration) -> dict[str, tuple[DataFrame, DataFrame | None]]
     }
 
 
-# Frames that several target tables derive from, staged once per run.
+# Frames that several target tables derive from, staged once per run; those of
+# the second group derive from the first.
 SHARED_FRAMES = (
-    "customers_staged", "customers_full", "orders_staged", "lines_staged", "payments_staged",
-    "ledger_staged", "shipments_marked", "dimensions_staged",
+    ("orders_staged", "lines_staged", "payments_staged", "ledger_staged", "customers_staged", "shipments_marked", "dimensions_staged"),
+    ("customers_full",),
 )
 
 REPORT_SCHEMA = "run_id string, table_name string, accepted bigint, rejected bigint, path string, run_status string"
@@ -54,8 +55,8 @@ REPORT_SCHEMA = "run_id string, table_name string, accepted bigint, rejected big
 
 def stage_shared_frames(m: Migration, folder: RunFolder) -> None:
     """Write the shared intermediate frames once; every table then reads them."""
-    for attr in SHARED_FRAMES:
-        m.materialize(attr, folder.write)
+    for frames in SHARED_FRAMES:
+        m.materialize_together(frames, folder.write)
 
 
 def record_run(spark: SparkSession, runs_path: str, run_id: str, started: dt.datetime, status: str,

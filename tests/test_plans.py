@@ -59,3 +59,8 @@ def test_latest_status_keeps_no_sorted_history(spark, small):
 
 def test_counts_by_current_status_keep_no_sorted_history(spark, small):
     assert "SortAggregate" not in plan_text(orders.orders_by_current_status(spark, small))
+
+
+def test_latest_status_reads_the_history_without_removing_its_copies(spark, small):
+    for query in (orders.current_order_status, orders.orders_by_current_status):
+        assert "ShuffledHashJoin" not in plan_text(query(spark, small))

@@ -11,6 +11,7 @@ integers, so a reader unpacks the index and the requested documents only.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,10 @@ CACHED_WORDS = 1_000_000
 MAGIC = b"\xb1\xea\x92\x8f"
 TABLE_MAGIC = 0x184D2A5E
 CHECKSUMS = 0x80
+# For each byte: 1 for ASCII letters and digits, 2 for ASCII symbols.
+_KIND = np.array([0 if not 32 < b < 127 else 1 if chr(b).isalnum() else 2 for b in range(256)], np.uint8)
+_ACCENT = re.compile(rb"[\xcc\xcd]")  # begins every combining accent in UTF-8
+_IDS = [struct.Struct(f"<{n}I").pack for n in range(32)]
 _ENTRY, _FOOT = struct.Struct("<III"), struct.Struct("<IB4s")
 
 
@@ -84,27 +89,41 @@ def document_index(reader: FrameReader) -> tuple[tuple[int, int], list[int | Non
 
 
 class WordEncoder:
-    """Encode texts word by word with a tokenizer that never joins words over white space.
+    """Encode texts part by part with a tokenizer that ignores case and never joins parts.
 
-    Texts repeat their words, so the ids of recent words are kept.
+    A part ends at white space and where a symbol follows a letter or a digit,
+    so a word is the same part in any case and with any punctuation after it.
+    Texts repeat their parts, and the ids of recent ones are kept.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int = END_ID):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[bytes, bytes] = {}
 
+    def parts(self, text: str | None) -> list[bytes]:
+        raw = (text or "").encode()
+        low = raw.lower()
+        if any(s in low for s in self.special):  # these are found as they are written, symbols and case included
+            return raw.split()
+        if _ACCENT.search(raw):  # an accent of its own may join a small letter but not its capital
+            low = raw
+        data = np.frombuffer(low, np.uint8)
+        kind = _KIND[data]
+        return np.insert(data, np.flatnonzero((kind[:-1] == 1) & (kind[1:] == 2)) + 1, 32).tobytes().split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, as bytes."""
-        split = [(t or "").encode().split() for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
+        split = [self.parts(t) for t in texts]
+        distinct = set().union(*split)
+        new = list(distinct.difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list({w for words in split for w in words})
+            self.known, new = {}, list(distinct)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        self.known.update((w, _IDS[n](*ids) if (n := len(ids := e.ids)) < len(_IDS) else np.array(ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
 
 

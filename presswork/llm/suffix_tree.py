@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,21 @@ END = 0  # the symbol for the end of a text; in a context, its start
 _MASK = np.array([(1 << (8 * k)) - 1 for k in range(8)], np.uint64)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The values compressed byte by byte: first the lowest byte of each, then the next.
+
+    Neighbours in a sorted or counted column share their high bytes, which take
+    next to no room this way.
+    """
+    columns = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(columns.tobytes())
+
+
+def unpack(packed: bytes, kind) -> np.ndarray:
+    columns = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(columns.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, ascending, and the number of each key among them."""
     coded = pa.array(keys).dictionary_encode()
@@ -186,7 +202,7 @@ def _ask(buckets: int):
                     order = np.argsort(bucket, kind="stable")
                     at = np.flatnonzero(np.diff(bucket[order], prepend=-1))
                     for own in np.split(order, at[1:]) if len(at) else []:
-                        rows.append((number, bucket[own[0]], keys[own].tobytes(), counts[own].tobytes(), None))
+                        rows.append((number, bucket[own[0]], pack(keys[own]), pack(counts[own]), None))
                 yield pa.RecordBatch.from_arrays([pa.array(col, f.type) for col, f in zip(zip(*rows, strict=True), _ASKED, strict=True)], schema=_ASKED)
                 number += 1
 
@@ -198,8 +214,8 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << 16)
     for batch in batches:
         for keys, counts in zip(batch.column(0), batch.column(1), strict=True):
-            pair = np.frombuffer(keys.as_py(), np.uint64) & np.uint64(0xFFFF)
-            total += np.bincount(pair.astype(np.int64), np.frombuffer(counts.as_py(), np.uint32), 1 << 16)
+            pair = unpack(keys.as_py(), np.uint64) & np.uint64(0xFFFF)
+            total += np.bincount(pair.astype(np.int64), unpack(counts.as_py(), np.uint32), 1 << 16)
     some = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["pair", "n"])
 
@@ -211,8 +227,8 @@ def _answer(pairs, buckets: int):
     """
 
     def run(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in asked.column("keys")]
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in asked.column("counts")])
+        keys = [unpack(k.as_py(), np.uint64) for k in asked.column("keys")]
+        counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in asked.column("counts")])
         distinct, inverse = _distinct(np.concatenate(keys))
         total = np.bincount(inverse, counts, len(distinct))
         first = (np.arange(len(keys)) == 0) & (asked.column("bucket")[0].as_py() < buckets)
@@ -223,7 +239,7 @@ def _answer(pairs, buckets: int):
             levels = [count_contexts(short, n, k, LEAST) for k in (0, 1)]
             levels += [count_contexts(distinct[total > 0], total[total > 0], k, LEAST) for k in range(2, DEPTH + 1)]
             value = grow_tree(levels).score(distinct >> np.uint64(8), distinct & np.uint64(255)).astype(np.float32)
-        found = [x.tobytes() for x in np.split(value[inverse], np.cumsum([len(k) for k in keys])[:-1])]
+        found = [pack(x) for x in np.split(value[inverse], np.cumsum([len(k) for k in keys])[:-1])]
         cols = {"block": asked.column("block"), "bucket": asked.column("bucket"), "found": pa.array(found, pa.binary())}
         return pa.table(cols | {"n": pa.array(first * int(total.sum())), "v": pa.array(first * int((total > 0).sum()))})
 
@@ -236,7 +252,7 @@ def _finish(tokens: int, distinct: int, ends: int, buckets: int):
     def in_order(answers: list, bucket: np.ndarray, kind) -> np.ndarray:
         out = np.zeros(len(bucket))
         if len(bucket):
-            out[np.argsort(bucket, kind="stable")] = np.concatenate([np.frombuffer(x["found"], kind) for x in answers])
+            out[np.argsort(bucket, kind="stable")] = np.concatenate([unpack(x["found"], kind) for x in answers])
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -26,11 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.llm.storage import new_folder, stored
+from presswork.llm.words import text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 FILE_IDS = 4 << 20  # a file is closed once it holds this many ids
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+BETWEEN, TOGETHER = b"\x01", 1000  # what stands between new parts that are encoded together, and their number
+ENCODED_BYTES = 8 << 20  # of text encoded at a time
 
 # The last four bytes of a seekable file. Spark's text writer ends every row
 # with a separator of the caller's choice; this one completes the file.
@@ -40,7 +44,6 @@ CHECKSUMS = 0x80
 # For each byte: 1 for ASCII letters and digits, 2 for ASCII symbols.
 _KIND = np.array([0 if not 32 < b < 127 else 1 if chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 _ACCENT = re.compile(rb"[\xcc\xcd]")  # begins every combining accent in UTF-8
-_IDS = [struct.Struct(f"<{n}I").pack for n in range(32)]
 _ENTRY, _FOOT = struct.Struct("<III"), struct.Struct("<IB4s")
 
 
@@ -93,7 +96,10 @@ class WordEncoder:
 
     A part ends at white space and where a symbol follows a letter or a digit,
     so a word is the same part in any case and with any punctuation after it.
-    Texts repeat their parts, and the ids of recent ones are kept.
+    Texts repeat their parts: the different ones of many texts are found first,
+    and the ids of recent ones are kept. Of new parts, those of small letters go
+    to the tokenizer's model as they are. The others are encoded many at a time,
+    with a control character between them whose id shows where each one ends.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int = END_ID):
@@ -102,29 +108,64 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end = np.uint32(end_id).tobytes()
+        self.between = self.tokenizer.encode(BETWEEN.decode(), add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
-    def parts(self, text: str | None) -> list[bytes]:
+    def spaced(self, text: str | None) -> bytes:
+        """The text with white space between all of its parts."""
         raw = (text or "").encode()
         low = raw.lower()
         if any(s in low for s in self.special):  # these are found as they are written, symbols and case included
-            return raw.split()
+            return raw
         if _ACCENT.search(raw):  # an accent of its own may join a small letter but not its capital
             low = raw
         data = np.frombuffer(low, np.uint8)
         kind = _KIND[data]
-        return np.insert(data, np.flatnonzero((kind[:-1] == 1) & (kind[1:] == 2)) + 1, 32).tobytes().split()
+        return np.insert(data, np.flatnonzero((kind[:-1] == 1) & (kind[1:] == 2)) + 1, 32).tobytes()
+
+    def _learn(self, parts: list[bytes]) -> None:
+        """Add the ids of new parts to the known ones."""
+        letters, others = [], []
+        for p in parts:
+            (letters if p.isalpha() and p.islower() else others).append(p)
+        tokens = list(map(self.tokenizer.model.tokenize, map(bytes.decode, letters)))
+        ends = np.cumsum([0, *map(len, tokens)])
+        self._keep(letters, np.array([t.id for found in tokens for t in found], "<u4"), ends[:-1], ends[1:])
+
+        plain = [p for p in others if BETWEEN not in p]
+        groups = [plain[k : k + TOGETHER] for k in range(0, len(plain), TOGETHER)] + [[p] for p in others if BETWEEN in p]
+        joined = [(b" %b " % BETWEEN).join(g).decode() for g in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            cuts = np.flatnonzero(ids == self.between[0]) if len(group) > 1 else np.zeros(0, np.int64)
+            self._keep(group, ids, np.append(0, cuts + 1), np.append(cuts, len(ids)))
+
+    def _keep(self, parts: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        raw = ids.tobytes()
+        self.known.update((p, raw[a:b]) for p, a, b in zip(parts, (4 * starts).tolist(), (4 * ends).tolist(), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, as bytes."""
-        split = [self.parts(t) for t in texts]
-        distinct = set().union(*split)
-        new = list(distinct.difference(self.known))
+        spaced = [self.spaced(t) for t in texts]
+        bounds = np.cumsum([0, *map(len, spaced)], dtype=np.int64)
+        column = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(b"".join(spaced)))
+        split = pc.ascii_split_whitespace(column)
+        parts = split.flatten().dictionary_encode()
+        distinct = parts.dictionary.cast(pa.large_binary()).to_pylist()
+        new = [p for p in distinct if p and p not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(distinct)
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, _IDS[n](*ids) if (n := len(ids := e.ids)) < len(_IDS) else np.array(ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
+            self.known = {p: self.known[p] for p in distinct if p in self.known}
+        self._learn(new)
+
+        ids = [self.known[p] if p else b"" for p in distinct]
+        size = np.array([len(i) // 4 for i in ids], np.int64)
+        at = np.asarray(parts.indices)
+        n = size[at]
+        after = np.cumsum(n)
+        first = (np.cumsum(size) - size)[at] - (after - n)
+        flat = np.frombuffer(b"".join(ids), "<u4")[np.repeat(first, n) + np.arange(n.sum())]
+        cuts = np.append(0, after)[np.asarray(split.offsets)]
+        return [flat[a:b].tobytes() + self.end for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -145,8 +186,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, file_ids:
         encoder, part, n = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                piece = batch.slice(at, 64)
+            for a, b in text_slices(batch.column(1), ENCODED_BYTES):
+                piece = batch.slice(a, b - a)
                 doc_ids += piece.column(0).to_pylist()
                 ids += (new := encoder.encode(piece.column(1).to_pylist()))
                 held += sum(map(len, new)) // 4

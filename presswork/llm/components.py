@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from presswork.llm.storage import stored
@@ -27,36 +27,48 @@ def smallest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's edges by one edge from every node to the smallest it reaches there."""
+    """Replace each batch's edges by one edge from every node to the smallest it reaches there.
+
+    The edge of a batch's last ``high`` is handed on to the next batch, so that
+    of edges in the order of ``high`` all those of one node meet.
+    """
+    held = np.empty((2, 0), np.int64)
     for batch in batches:
-        ends = np.concatenate([np.asarray(batch.column(0)), np.asarray(batch.column(1))])
-        ids, at = np.unique(ends, return_inverse=True)
-        root = ids[smallest_reachable(len(ids), at[: len(batch)], at[len(batch) :])]
+        if not len(batch):
+            continue
+        edges = np.hstack([held, [np.asarray(batch.column(0)), np.asarray(batch.column(1))]])
+        ids, at = np.unique(edges.ravel(), return_inverse=True)
+        root = ids[smallest_reachable(len(ids), *at.reshape(2, -1))]
         far = root != ids
+        last = far & (ids == edges[0, -1])
+        held, far = np.array([ids[last], root[last]]), far & ~last
         yield pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(root[far])], ["high", "low"])
+    yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["high", "low"])
+
+
+def _written(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """The stars of ``edges``, stored, and a fingerprint of them that is taken while they are written."""
+    seen = Observation()
+    stars = edges.mapInArrow(_stars, "high long, low long")
+    content = F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
+    return stored(stars.observe(seen, F.count(F.lit(1)).alias("n"), content.alias("content")), "edges"), seen.get
 
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in edges of (high, low), both long.
 
-    A component's id is its smallest node. Edges are turned in rounds into stars
-    around the smallest neighbour (large-star and small-star steps), which ends
-    after a number of rounds that grows with the logarithm of the longest path.
-    Minima are aggregated before they are shuffled, so a node with very many
-    neighbours costs no task more than its share.
+    A component's id is its smallest node. In each round every edge moves on from
+    its lower end to the smallest node that this end has an edge to, and then the
+    lower ends that a node has edges to are joined. Each round about halves the
+    paths, and the last finds one edge from every node to the smallest of all.
+    Of a node with very many smaller neighbours every batch keeps one edge, so
+    they are never gathered.
     """
-    now = stored(edges.where("high <> low").mapInArrow(_stars, "high long, low long").distinct(), "edges")
+    now, seen = _written(edges.where("high <> low"))
     before = None
-    while True:
-        print_of = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if print_of == before or not print_of[0]:
-            return now.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-                now.select("low", "low").distinct()
-            )
-        before = print_of
-        both = now.select(F.col("high").alias("node"), F.col("low").alias("other")).union(now.select("low", "high"))
-        least = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
-        large = both.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("m").alias("low")).distinct()
-        low = large.groupBy("high").agg(F.min("low").alias("m"))
-        small = large.join(low, "high").select(F.explode(F.array(F.struct("high", F.col("m").alias("low")), F.struct(F.col("low").alias("high"), F.col("m").alias("low")))).alias("e"))
-        now = stored(small.select("e.*").where("high <> low").distinct(), "edges")
+    while seen != before and seen["n"]:
+        before = seen
+        least = now.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("m"))
+        moved = now.join(least, "low", "left").select("high", F.coalesce("m", "low").alias("low"))
+        now, seen = _written(moved.repartition("high").sortWithinPartitions("high"))
+    return now.select(F.col("high").alias("node"), F.col("low").alias("component")).union(now.select("low", "low").distinct())

@@ -35,6 +35,18 @@ def test_components_equal_union_find(spark):
     assert {n for e in edges if e[0] != e[1] for n in e} == set(got)
 
 
+def test_components_of_a_long_path_take_few_jobs(spark):
+    ids = random.Random(3).sample(range(10_000), 2000)
+    edges = spark.createDataFrame([(max(e), min(e)) for e in zip(ids, ids[1:])], "high long, low long").repartition(40)
+    spark.sparkContext.setJobGroup("long path", "components of a long path")
+    try:
+        got = components(edges).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(got) == [(n, min(ids)) for n in sorted(ids)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long path")) <= 40
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
